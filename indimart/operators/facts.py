@@ -3,7 +3,6 @@ schema constraint checks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -77,69 +76,64 @@ def month_coverage(facts: DataFrame, dim_time: DataFrame, dim_group: DataFrame)
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "value", "rows"]
 
-
-def _repeated(df: DataFrame, table: str, column: str, rule: str) -> DataFrame:
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") > 1)
-        .select(
-            F.lit(table).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            F.col(column).cast("string").alias("value"),
-            "rows",
-        )
-    )
-
-
-def _nulls(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    counts = df.agg(
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]
-    )
-    stacked = counts.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("n")) for c in columns])
-        ).alias("x")
-    )
-    return stacked.where(F.col("x.n") > 0).select(
+# Rules of the star schema: primary keys, unique natural keys, columns that
+# must not be null, length limits, and the fact table's references.
+_PRIMARY = {
+    "dim_tempo": "id_tempo",
+    "dim_servico": "id_servico",
+    "dim_grupo_economico": "id_grupo_economico",
+    "fato_desempenho_atendimento": "id_fato",
+}
+_UNIQUE = {
+    "dim_tempo": ["data_completa"],
+    "dim_servico": ["nome_servico"],
+    "dim_grupo_economico": ["nome_grupo_economico"],
+    "fato_desempenho_atendimento": [],
+}
+_NOT_NULL = {
+    "dim_tempo": ["id_tempo", "ano", "mes", "data_completa"],
+    "dim_servico": ["id_servico", "nome_servico"],
+    "dim_grupo_economico": ["id_grupo_economico", "nome_grupo_economico"],
+    "fato_desempenho_atendimento": ["id_fato", "id_tempo", "id_servico", "id_grupo_economico"],
+}
+_LENGTH = {
+    "dim_servico": ("nome_servico", SERVICE_NAME_MAX),
+    "dim_grupo_economico": ("nome_grupo_economico", GROUP_NAME_MAX),
+}
+_REFERENCES = {"id_tempo": "dim_tempo", "id_servico": "dim_servico", "id_grupo_economico": "dim_grupo_economico"}
+_FACT = "fato_desempenho_atendimento"
+
+
+def _entry(table: str, rule: str, column: str, value, refs: int, members: int):
+    return F.struct(
         F.lit(table).alias("table_name"),
-        F.lit("not_null").alias("rule"),
-        F.col("x.c").alias("column_name"),
-        F.lit(None).cast("string").alias("value"),
-        F.col("x.n").alias("rows"),
-    )
-
-
-def _too_long(df: DataFrame, table: str, column: str, limit: int) -> DataFrame:
-    return (
-        df.where(F.length(column) > limit)
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(
-            F.lit(table).alias("table_name"),
-            F.lit("length").alias("rule"),
-            F.lit(column).alias("column_name"),
-            F.col(column).alias("value"),
-            "rows",
-        )
+        F.lit(rule).alias("rule"),
+        F.lit(column).alias("column_name"),
+        value.cast("string").alias("value"),
+        F.lit(refs).cast("long").alias("refs"),
+        F.lit(members).cast("long").alias("members"),
     )
 
 
-def _orphans(facts: DataFrame, table: str, column: str, dim: DataFrame) -> DataFrame:
-    # Reduce the fact column to its distinct values first; the anti join then
-    # only moves one row per key value.
-    used = facts.where(F.col(column).isNotNull()).groupBy(column).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    return used.join(dim.select(column), column, "left_anti").select(
-        F.lit(table).alias("table_name"),
-        F.lit("foreign_key").alias("rule"),
-        F.lit(column).alias("column_name"),
-        F.col(column).cast("string").alias("value"),
-        "rows",
-    )
+def _candidates(df: DataFrame, table: str) -> DataFrame:
+    """Rule candidates of one table: one struct per (rule, column) a row
+    takes part in; null structs are dropped by the explode."""
+    entries = [_entry(table, "primary_key", _PRIMARY[table], F.col(_PRIMARY[table]), 1, 0)]
+    entries += [_entry(table, "unique", c, F.col(c), 1, 0) for c in _UNIQUE[table]]
+    entries += [
+        F.when(F.col(c).isNull(), _entry(table, "not_null", c, F.lit(None), 1, 0))
+        for c in _NOT_NULL[table]
+    ]
+    if table in _LENGTH:
+        col, limit = _LENGTH[table]
+        entries.append(F.when(F.length(col) > limit, _entry(table, "length", col, F.col(col), 1, 0)))
+    if table == _FACT:
+        entries += [_entry(_FACT, "foreign_key", c, F.col(c), 1, 0) for c in _REFERENCES]
+    else:
+        for column, dim in _REFERENCES.items():
+            if dim == table:
+                entries.append(_entry(_FACT, "foreign_key", column, F.col(column), 0, 1))
+    return df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).select("e.*")
 
 
 def check_constraints(
@@ -147,37 +141,35 @@ def check_constraints(
     dim_service: DataFrame,
     dim_group: DataFrame,
     facts: DataFrame,
-    names: tuple[str, str, str, str] = (
-        "dim_tempo",
-        "dim_servico",
-        "dim_grupo_economico",
-        "fato_desempenho_atendimento",
-    ),
 ) -> DataFrame:
     """One row per violation of the star schema's rules.
 
     Rules: ``primary_key`` (id repeated), ``unique`` (natural key repeated),
     ``not_null``, ``length`` (name longer than its column allows) and
-    ``foreign_key`` (fact key with no member). An empty result means the
-    schema is consistent.
+    ``foreign_key`` (fact key with no member). ``value`` is the offending
+    value as text (null for not_null) and ``rows`` the rows involved. An
+    empty result means the schema is consistent.
+
+    Every table contributes rule candidates to one union and a single
+    aggregation decides all rules, so the check is one shuffle whose map-side
+    partial counts collapse repeated keys; references and members of a key
+    meet in the same group instead of in separate anti joins.
     """
-    t_time, t_service, t_group, t_fact = names
-    parts = [
-        _repeated(dim_time, t_time, "id_tempo", "primary_key"),
-        _repeated(dim_time, t_time, "data_completa", "unique"),
-        _nulls(dim_time, t_time, ["id_tempo", "ano", "mes", "data_completa"]),
-        _repeated(dim_service, t_service, "id_servico", "primary_key"),
-        _repeated(dim_service, t_service, "nome_servico", "unique"),
-        _nulls(dim_service, t_service, ["id_servico", "nome_servico"]),
-        _too_long(dim_service, t_service, "nome_servico", SERVICE_NAME_MAX),
-        _repeated(dim_group, t_group, "id_grupo_economico", "primary_key"),
-        _repeated(dim_group, t_group, "nome_grupo_economico", "unique"),
-        _nulls(dim_group, t_group, ["id_grupo_economico", "nome_grupo_economico"]),
-        _too_long(dim_group, t_group, "nome_grupo_economico", GROUP_NAME_MAX),
-        _repeated(facts, t_fact, "id_fato", "primary_key"),
-        _nulls(facts, t_fact, ["id_fato", "id_tempo", "id_servico", "id_grupo_economico"]),
-        _orphans(facts, t_fact, "id_tempo", dim_time),
-        _orphans(facts, t_fact, "id_servico", dim_service),
-        _orphans(facts, t_fact, "id_grupo_economico", dim_group),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    tables = {
+        "dim_tempo": dim_time,
+        "dim_servico": dim_service,
+        "dim_grupo_economico": dim_group,
+        _FACT: facts,
+    }
+    parts = [_candidates(df, name) for name, df in tables.items()]
+    union = reduce(DataFrame.unionByName, parts)
+    grouped = union.groupBy("table_name", "rule", "column_name", "value").agg(
+        F.sum("refs").alias("rows"), F.sum("members").alias("_members")
+    )
+    rule = F.col("rule")
+    violated = (
+        (rule.isin("primary_key", "unique") & F.col("value").isNotNull() & (F.col("rows") > 1))
+        | (rule.isin("not_null", "length") & (F.col("rows") > 0))
+        | ((rule == "foreign_key") & F.col("value").isNotNull() & (F.col("rows") > 0) & (F.col("_members") == 0))
+    )
+    return grouped.where(violated).select(*VIOLATION_COLUMNS)
