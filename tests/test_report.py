@@ -1,7 +1,7 @@
 import pytest
 
 from indimart.operators import facts_sql, report_sql
-from indimart.plans import report_jobs
+from indimart.plans import publish_jobs, report_jobs
 from tests.oracle import assert_same_rows
 
 REPORT_CASES = [
@@ -36,3 +36,18 @@ REPORT_CASES = [
 def test_report_matches_sql(spark, request, which, name, job, sql, ordered):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql, ordered=ordered)
+
+
+PUBLISH_CASES = [
+    ("register_variation_view", publish_jobs.register_variation_view, report_sql.VARIATION_REPORT_SQL, True),
+    ("materialize_variation_report", publish_jobs.materialize_variation_report, report_sql.VARIATION_REPORT_SQL, True),
+    ("duplicate_facts", publish_jobs.duplicate_facts, facts_sql.DUPLICATE_FACTS_SQL, False),
+    ("dedupe_facts", publish_jobs.dedupe_facts, facts_sql.DEDUPE_FACTS_SQL, False),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,ordered", PUBLISH_CASES, ids=[c[0] for c in PUBLISH_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_publish_matches_sql(spark, request, which, name, job, sql, ordered):
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(job(spark, tables_dir), tables_dir, sql, ordered=ordered)
