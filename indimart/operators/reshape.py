@@ -63,7 +63,7 @@ def _key_cell(pos: str) -> Column:
     return null_tokens(F.get(F.col("cells"), F.col(pos)))
 
 
-def month_cells(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def month_cells(rows: DataFrame, layouts: DataFrame, file_count: int) -> DataFrame:
     """One row per (data row, month column) of every readable file.
 
     Columns: ``file_id, row_idx, ok, grupo_economico, variavel, position,
@@ -73,13 +73,26 @@ def month_cells(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     data = data_rows(
         rows.select("file_id", "row_idx", "cells"),
         layouts.select("file_id", "header_row", "ok", "group_pos", "label_pos", "months"),
+        file_count,
     )
-    return data.select(
+    # Group and label are read from the cell array before the explode; the
+    # explode itself is a plain generator (higher-order functions run
+    # interpreted, a plain explode stays in generated code).
+    keyed = data.select(
         "file_id",
         "row_idx",
         "ok",
         _key_cell("group_pos").alias("grupo_economico"),
         _key_cell("label_pos").alias("variavel"),
+        "months",
+        "cells",
+    )
+    return keyed.select(
+        "file_id",
+        "row_idx",
+        "ok",
+        "grupo_economico",
+        "variavel",
         F.explode("months").alias("m"),
         "cells",
     ).select(
@@ -129,7 +142,7 @@ def cell_coercion_failures(cells: DataFrame, tokens: Sequence[str] = NULL_TOKENS
     )
 
 
-def keyed_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def keyed_rows(rows: DataFrame, layouts: DataFrame, file_count: int) -> DataFrame:
     """Data rows of files with both identifying columns and at least one month
     column: ``file_id, row_idx, grupo_economico, variavel`` (null tokens
     applied)."""
@@ -138,6 +151,7 @@ def keyed_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
         layouts.where(F.col("ok") & (F.size("months") > 0)).select(
             "file_id", "header_row", "group_pos", "label_pos"
         ),
+        file_count,
     )
     return data.select(
         "file_id",
@@ -147,12 +161,13 @@ def keyed_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def unpivot_periods(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def unpivot_periods(rows: DataFrame, layouts: DataFrame, file_count: int) -> DataFrame:
     """Every non-identifying column of each data row as its own row, before
     any month filtering; null tokens become null, other texts unchanged."""
     data = data_rows(
         rows.select("file_id", "row_idx", "cells"),
         layouts.where("ok").select("file_id", "header_row", "names", "group_pos", "label_pos"),
+        file_count,
     )
     exploded = data.select(
         "file_id",

@@ -12,10 +12,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indimart.functions.parallel import spread
 from indimart.operators import reshape, status
 from indimart.sources import manifest as manifest_ops
 from indimart.sources import scan
-from indimart.storage import read_table
+from indimart.storage import read_table, shared_root
 
 
 class Delivery:
@@ -23,7 +24,7 @@ class Delivery:
 
     def __init__(self, files: DataFrame, rows: DataFrame):
         self.files = files
-        self.rows = rows
+        self.rows = spread(rows, ["file_id", "row_idx"])
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> Delivery:
@@ -32,24 +33,36 @@ class Delivery:
             read_table(spark, tables_dir, "report_rows"),
         )
 
+    @cached_property
+    def file_count(self) -> int:
+        """Number of delivered files; bounds every per-file frame."""
+        return self.files.count()
+
     @cached_property
     def manifest(self) -> DataFrame:
         return manifest_ops.source_manifest(self.files)
 
     @cached_property
     def layouts(self) -> DataFrame:
-        return scan.file_layouts(self.files, self.rows)
+        """Per-file layouts, checkpointed: one small row per file, read by
+        every later stage. Cutting the lineage here keeps predicates on
+        layout columns (derived from header cells) from being pushed into
+        the scan of all rows."""
+        shared_root(self.files.sparkSession)
+        return scan.file_layouts(self.files, self.rows, self.file_count).checkpoint(eager=True)
 
     @cached_property
     def data(self) -> DataFrame:
         """Data rows of readable files (``file_id, row_idx``)."""
         return scan.data_rows(
-            self.rows.select("file_id", "row_idx"), self.layouts.select("file_id", "header_row")
+            self.rows.select("file_id", "row_idx"),
+            self.layouts.select("file_id", "header_row"),
+            self.file_count,
         )
 
     @cached_property
     def cells(self) -> DataFrame:
-        return reshape.month_cells(self.rows, self.layouts)
+        return reshape.month_cells(self.rows, self.layouts, self.file_count)
 
     @cached_property
     def extracted(self) -> DataFrame:
@@ -57,7 +70,7 @@ class Delivery:
 
     @cached_property
     def keyed(self) -> DataFrame:
-        return reshape.keyed_rows(self.rows, self.layouts)
+        return reshape.keyed_rows(self.rows, self.layouts, self.file_count)
 
     @cached_property
     def pivoted(self) -> DataFrame:

@@ -65,7 +65,7 @@ def extract_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unpivot_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-identifying column of each data row as its own row."""
     d = Delivery.load(spark, tables_dir)
-    return reshape.unpivot_periods(d.rows, d.layouts)
+    return reshape.unpivot_periods(d.rows, d.layouts, d.file_count)
 
 
 def drop_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indimart.functions.cells import header_names, is_period, period_month, period_year
+from indimart.functions.joins import bounded_side
 from indimart.sources.manifest import scan_by_format
-from indimart.spec import GROUP_HEADER, LABEL_HEADER
+from indimart.spec import FORMAT_HEADER_ROW, GROUP_HEADER, LABEL_HEADER
 
 # A CSV decoded with replacement characters was not valid UTF-8.
 REPLACEMENT_CHAR = "\ufffd"
@@ -26,7 +27,8 @@ REPLACEMENT_CHAR = "\ufffd"
 
 def undecodable_files(rows: DataFrame) -> DataFrame:
     """Files with a cell holding U+FFFD; one row per ``file_id``."""
-    bad = F.exists("cells", lambda c: F.coalesce(c.contains(REPLACEMENT_CHAR), F.lit(False)))
+    # One joined string per row keeps the test in generated code.
+    bad = F.array_join("cells", "\u0001").contains(REPLACEMENT_CHAR)
     return rows.where(bad).select("file_id").distinct()
 
 
@@ -39,18 +41,25 @@ def readable_candidates(files: DataFrame, rows: DataFrame) -> DataFrame:
     return csv_ok.unionByName(chosen.where(F.col("format") != "csv"))
 
 
-def file_layouts(files: DataFrame, rows: DataFrame) -> DataFrame:
+def file_layouts(files: DataFrame, rows: DataFrame, file_count: int | None = None) -> DataFrame:
     """One row per file a scan reads (a candidate with a header row).
 
     Columns: ``file_id, format, header_row, names, group_pos, label_pos,
     months, has_data, missing, ok``. ``months`` lists the month columns as
     ``struct(position, column_name, ano, mes)`` in position order; positions
-    are 0-based, -1 when an identifying column is absent.
+    are 0-based, -1 when an identifying column is absent. ``file_count``
+    (the number of delivered files) bounds the per-file frames joined to
+    the rows; it is counted when not given.
     """
-    cands = readable_candidates(files, rows)
-    header = rows.join(
+    file_count = files.count() if file_count is None else file_count
+    cands = bounded_side(readable_candidates(files, rows), file_count)
+    # Only rows at a possible header index can be headers. Filtering them
+    # first also keeps predicates on the header names -- which the optimizer
+    # pushes below this join -- from running on every data row.
+    possible = rows.where(F.col("row_idx").isin(sorted(set(FORMAT_HEADER_ROW.values()))))
+    header = possible.join(
         cands,
-        (rows["file_id"] == cands["file_id"]) & (rows["row_idx"] == cands["header_row"]),
+        (possible["file_id"] == cands["file_id"]) & (possible["row_idx"] == cands["header_row"]),
     ).select(cands["file_id"], "format", "header_row", header_names(F.col("cells")).alias("names"))
     last_row = rows.groupBy("file_id").agg(F.max("row_idx").alias("_last"))
     indexed = F.transform("names", lambda n, i: F.struct(i.alias("position"), n.alias("column_name")))
@@ -81,9 +90,12 @@ def file_layouts(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def data_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Rows after each readable file's header, with the file's layout."""
-    return rows.join(layouts, "file_id").where(F.col("row_idx") > F.col("header_row"))
+def data_rows(rows: DataFrame, layouts: DataFrame, file_count: int) -> DataFrame:
+    """Rows after each readable file's header, with the file's layout.
+    ``file_count`` bounds the layouts (one row per file)."""
+    return rows.join(bounded_side(layouts, file_count), "file_id").where(
+        F.col("row_idx") > F.col("header_row")
+    )
 
 
 def scan(files: DataFrame, rows: DataFrame, fmt: str | None = None) -> DataFrame:
@@ -92,10 +104,15 @@ def scan(files: DataFrame, rows: DataFrame, fmt: str | None = None) -> DataFrame
     ``cell`` is the text as delivered, null where the row is shorter than the
     header. ``fmt`` restricts the scan to one reader (``csv`` or ``ods``).
     """
-    layouts = file_layouts(files, rows)
+    file_count = files.count()
+    layouts = file_layouts(files, rows, file_count)
     if fmt is not None:
         layouts = layouts.where(F.col("format") == fmt)
-    data = data_rows(rows.select("file_id", "row_idx", "cells"), layouts.select("file_id", "header_row", "names"))
+    data = data_rows(
+        rows.select("file_id", "row_idx", "cells"),
+        layouts.select("file_id", "header_row", "names"),
+        file_count,
+    )
     return data.select(
         "file_id", "row_idx", F.posexplode("names").alias("position", "column_name"), "cells"
     ).select(
