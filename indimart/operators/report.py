@@ -185,11 +185,21 @@ def variation_report(
     the mean change over all groups, and each listed group's column is that
     mean minus the group's own change. A positive value means the group
     changed less than its peers. Ordered by ``by`` then mes.
+    """
+    means = group_period_mean(facts, dim_time, dim_group, measure, by)
+    return report_from_means(means, groups, by).orderBy(*by, MONTH)
+
 
-    The month mean and the listed groups' changes come out of one aggregation,
-    so the per-group rows are read once and never joined back.
+def report_from_means(
+    means: DataFrame, groups: Sequence[str] = REPORT_GROUPS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The report rows from group means (``by, mes, grupo_economico,
+    ida_mensal_medio``), unordered.
+
+    The month mean and the listed groups' changes come out of one
+    aggregation, so the per-group rows are read once and never joined back.
     """
-    ch = changes(facts, dim_time, dim_group, measure, by)
+    ch = pct_change(lag_default(means, by))
     picks = [
         F.max(F.when(F.col(GROUP) == g, F.col("taxa_variacao_individual"))).alias(f"_c{i}")
         for i, g in enumerate(groups)
@@ -203,7 +213,7 @@ def variation_report(
         MONTH,
         media,
         *[(media - F.col(f"_c{i}")).alias(g) for i, g in enumerate(groups)],
-    ).orderBy(*by, MONTH)
+    )
 
 
 def variation_long_all_metrics(

@@ -202,7 +202,7 @@ def load_batch(
     fixed: DataFrame,
     statuses: DataFrame,
     run_id: str,
-    interrupt: Callable[[str, int], None] | None = None,
+    after_step: Callable[[str, int], None] | None = None,
 ) -> int:
     """Plan, validate, write and commit one batch; returns its number."""
     spark = mart.spark
@@ -224,11 +224,11 @@ def load_batch(
             REJECTED: plan.rejected,
         },
     )
-    if interrupt is not None:
-        interrupt("written", batch)
+    if after_step is not None:
+        after_step("written", batch)
     mart.commit(batch, _log_rows(mart, batch, run_id, plan))
-    if interrupt is not None:
-        interrupt("committed", batch)
+    if after_step is not None:
+        after_step("committed", batch)
     return batch
 
 
@@ -237,12 +237,13 @@ def run_all_sources(
     delivery: Delivery,
     run_id: str | None = None,
     files_per_batch: int | None = None,
-    interrupt: Callable[[str, int], None] | None = None,
+    after_step: Callable[[str, int], None] | None = None,
 ) -> str:
     """Load every delivered file into ``mart`` in arrival order.
 
     ``files_per_batch`` splits the files into consecutive arrival-rank ranges
-    committed one after another (all in one batch when None). Files already
+    committed one after another (all in one batch when None); ``after_step``
+    is called with ("written", batch) and ("committed", batch). Files already
     committed under ``run_id`` are skipped, so calling this again with the
     same ``run_id`` after an interruption completes the run exactly once.
     Returns the run id.
@@ -261,7 +262,7 @@ def run_all_sources(
         part = pending.where(F.col("arrival_rank").between(lo, hi))
         if part.limit(1).count() == 0:
             continue
-        load_batch(mart, fixed, part, run_id, interrupt)
+        load_batch(mart, fixed, part, run_id, after_step)
     return run_id
 
 

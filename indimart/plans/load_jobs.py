@@ -172,8 +172,31 @@ def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_id = "resumable"
     for _ in range(4):
         try:
-            load.run_all_sources(mart, delivery, run_id, per_batch, interrupt)
+            load.run_all_sources(mart, delivery, run_id, per_batch, after_step=interrupt)
             break
         except _Stop:
             continue
     return mart.read(FACT).select(*FACT_COLUMNS)
+
+
+def incremental_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored report kept current while files load one by one.
+
+    The report is first built from the prior star schema, then every file is
+    loaded as its own batch in arrival order and the stored report is
+    brought up to date after each commit.
+    """
+    from indimart.functions.numeric import round_report_columns as rounded
+    from indimart.plans.refresh import ReportRefresher
+
+    mart = fresh_mart(spark, tables_dir)
+    refresher = ReportRefresher(spark, mart, new_work_dir(spark, "refresh"))
+    refresher.refresh()
+
+    def after_step(stage: str, batch: int) -> None:
+        if stage == "committed":
+            refresher.refresh()
+
+    load.run_all_sources(mart, Delivery.load(spark, tables_dir), "refresh", 1, after_step=after_step)
+    refresher.refresh()
+    return rounded(refresher.read())
