@@ -200,3 +200,15 @@ def incremental_report_refresh(spark: SparkSession, tables_dir: str) -> DataFram
     load.run_all_sources(mart, Delivery.load(spark, tables_dir), "refresh", 1, after_step=after_step)
     refresher.refresh()
     return rounded(refresher.read())
+
+
+def pattern_group_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group names of a load resolved the pattern-matching way, in arrival
+    order, with the outcome and member id of each."""
+    from indimart.operators.patterns import pattern_group_upsert as resolve
+
+    d = Delivery.load(spark, tables_dir)
+    fixed = load.cast_fact_decimals(d.tidy)
+    loadable = load.loadable_rows(fixed, load.file_statuses(d, fixed))
+    dim_group = spark.read.parquet(f"{tables_dir.rstrip('/')}/{DIM_GROUP}.parquet")
+    return resolve(loadable, dim_group, new_work_dir(spark, "patterns"))
