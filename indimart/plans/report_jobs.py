@@ -118,3 +118,11 @@ def approx_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Span of months with facts and the gaps inside it, per service and group."""
     return fact_ops.month_coverage(*_star(spark, tables_dir))
+
+
+def forecast_five_day_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-month forecast of each group's 5-day response rate."""
+    from indimart.models.forecast import forecast_next_month
+
+    means = report.group_period_mean(*_star(spark, tables_dir))
+    return round_report_columns(forecast_next_month(means))
