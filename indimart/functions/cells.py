@@ -43,7 +43,7 @@ def parse_number(col: Column) -> Column:
 
 def is_period(name: Column) -> Column:
     """True when a header names a month (``2019-1`` or ``2019-01``)."""
-    month = F.split(name, "-").getItem(1).try_cast("int")
+    month = period_month(name)
     return F.coalesce(name.rlike(PERIOD_PATTERN) & month.between(1, 12), F.lit(False))
 
 
@@ -52,7 +52,8 @@ def period_year(name: Column) -> Column:
 
 
 def period_month(name: Column) -> Column:
-    return F.split(name, "-").getItem(1).try_cast("int")
+    # get() yields null for names without a dash instead of failing.
+    return F.get(F.split(name, "-"), 1).try_cast("int")
 
 
 def header_names(header: Column) -> Column:
