@@ -56,11 +56,16 @@ def file_layouts(files: DataFrame, rows: DataFrame, file_count: int | None = Non
     # Only rows at a possible header index can be headers. Filtering them
     # first also keeps predicates on the header names -- which the optimizer
     # pushes below this join -- from running on every data row.
-    possible = rows.where(F.col("row_idx").isin(sorted(set(FORMAT_HEADER_ROW.values()))))
+    possible = rows.where(F.col("row_idx").isin(sorted(set(FORMAT_HEADER_ROW.values())))).alias("r")
     header = possible.join(
-        cands,
-        (possible["file_id"] == cands["file_id"]) & (possible["row_idx"] == cands["header_row"]),
-    ).select(cands["file_id"], "format", "header_row", header_names(F.col("cells")).alias("names"))
+        cands.alias("c"),
+        (F.col("r.file_id") == F.col("c.file_id")) & (F.col("r.row_idx") == F.col("c.header_row")),
+    ).select(
+        F.col("c.file_id").alias("file_id"),
+        F.col("c.format").alias("format"),
+        F.col("c.header_row").alias("header_row"),
+        header_names(F.col("r.cells")).alias("names"),
+    )
     last_row = rows.groupBy("file_id").agg(F.max("row_idx").alias("_last"))
     indexed = F.transform("names", lambda n, i: F.struct(i.alias("position"), n.alias("column_name")))
     months = F.transform(
