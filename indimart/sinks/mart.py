@@ -96,13 +96,19 @@ class Mart:
     def _raw(self, table: str) -> DataFrame:
         return self.spark.read.schema(_with_batch(SCHEMAS[table])).parquet(self.path(table))
 
-    def create(self) -> Mart:
-        """Create every table that does not exist yet, empty, with its schema."""
-        for table, schema in SCHEMAS.items():
-            try:
-                self._raw(table).limit(0).collect()
-            except Exception:
-                empty = self.spark.createDataFrame([], _with_batch(schema))
+    def exists(self, table: str) -> bool:
+        try:
+            self._raw(table).limit(0).collect()
+        except Exception:
+            return False
+        return True
+
+    def create(self, tables: tuple[str, ...] | None = None) -> Mart:
+        """Create the tables (all by default) that do not exist yet, empty,
+        with their schemas."""
+        for table in tables or tuple(SCHEMAS):
+            if not self.exists(table):
+                empty = self.spark.createDataFrame([], _with_batch(SCHEMAS[table]))
                 empty.write.mode("append").partitionBy(BATCH).parquet(self.path(table))
         return self
 
@@ -157,9 +163,9 @@ class Mart:
     def seed(self, tables_dir: str) -> Mart:
         """Load a prior star schema (one Parquet table per name in
         ``tables_dir``) as the first committed batch, once."""
-        self.create()
-        if self.next_batch() > 0:
+        if self.exists(LOG) and self.next_batch() > 0:
             return self
+        self.create((REJECTED, FACT_SOURCE, LOG))
         frames = {}
         marks = {}
         for table in (DIM_TIME, DIM_SERVICE, DIM_GROUP, FACT):
