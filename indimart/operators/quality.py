@@ -131,3 +131,31 @@ def redelivered_file_changes(manifest: DataFrame, read_files: DataFrame, tidy: D
         "new_value",
     )
 
+
+
+# Months after the last covered month beyond which a delivery counts as late.
+LATE_AFTER_MONTHS = 2
+
+
+def late_deliveries(files: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Per readable file with month columns: the last month it covers, when it
+    arrived, the calendar months between the two, and whether that exceeds
+    the usual publication delay."""
+    last = layouts.select(
+        "file_id",
+        F.array_max(
+            F.transform("months", lambda m: m["ano"] * 12 + (m["mes"] - 1))
+        ).alias("_last"),
+    ).where(F.col("_last").isNotNull())
+    arrived = F.year("received_at") * 12 + (F.month("received_at") - 1)
+    return files.join(last, "file_id").select(
+        "file_id",
+        "service",
+        "path",
+        F.make_date(
+            (F.col("_last") / 12).cast("int"), (F.col("_last") % 12 + 1).cast("int"), F.lit(1)
+        ).alias("last_mes"),
+        "received_at",
+        (arrived - F.col("_last")).cast("int").alias("months_late"),
+        ((arrived - F.col("_last")) > LATE_AFTER_MONTHS).alias("late"),
+    )

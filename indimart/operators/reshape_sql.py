@@ -303,3 +303,11 @@ both_sides AS (
      AND nw.grupo_economico = od.grupo_economico
 )
 {" UNION ALL ".join(f"SELECT path, file_id, previous_file_id, ano, mes, grupo_economico, '{m}' AS metrica, old_{m} AS old_value, new_{m} AS new_value FROM both_sides WHERE old_{m} IS DISTINCT FROM new_{m}" for m in METRICS)}"""
+
+LATE_DELIVERIES_SQL = _W + """SELECT f.file_id, f.service, f.path,
+    make_date((l.last // 12)::INTEGER, (l.last % 12 + 1)::INTEGER, 1) AS last_mes,
+    f.received_at,
+    ((year(f.received_at) * 12 + month(f.received_at) - 1) - l.last)::INTEGER AS months_late,
+    ((year(f.received_at) * 12 + month(f.received_at) - 1) - l.last) > 2 AS late
+FROM f JOIN (SELECT file_id, MAX(ano * 12 + mes - 1) AS last FROM months GROUP BY file_id) l
+  ON l.file_id = f.file_id"""

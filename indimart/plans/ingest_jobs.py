@@ -135,3 +135,9 @@ def empty_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that pass the checks but give no tidy rows, and why."""
     d = Delivery.load(spark, tables_dir)
     return status.empty_passthrough(d.checks, d.tidy)
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many months after its last covered month each file arrived."""
+    d = Delivery.load(spark, tables_dir)
+    return quality.late_deliveries(d.files, d.layouts)

@@ -26,6 +26,7 @@ CASES = [
     ("file_quality_summary", J.file_quality_summary, S.FILE_QUALITY_SUMMARY_SQL),
     ("redelivered_file_changes", J.redelivered_file_changes, S.REDELIVERED_FILE_CHANGES_SQL),
     ("empty_passthrough", J.empty_passthrough, S.EMPTY_PASSTHROUGH_SQL),
+    ("late_deliveries", J.late_deliveries, S.LATE_DELIVERIES_SQL),
 ]
 
 
