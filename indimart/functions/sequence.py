@@ -11,11 +11,13 @@ assigns the same numbers, so lost executors cannot shift them.
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Target number of rows numbered by one task.
 ROWS_PER_BUCKET = 2_000_000
@@ -24,23 +26,32 @@ SAMPLE_PER_BUCKET = 64
 _SEED = 20190101
 
 
-def _less(keys: Sequence[str], bound: tuple) -> Column:
+def _literal(value, dtype: T.DataType) -> Column:
+    """A literal of the key column's own type; dates and times go through
+    their ISO text so no time-zone conversion applies."""
+    if isinstance(value, (datetime.date, datetime.datetime)):
+        return F.lit(value.isoformat(sep=" ") if isinstance(value, datetime.datetime) else value.isoformat()).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
+def _less(keys: Sequence[str], types: Sequence[T.DataType], bound: tuple) -> Column:
     """Lexicographic ``key < bound`` over non-null key columns."""
     cond = None
     for i in range(len(keys) - 1, -1, -1):
-        lt = F.col(keys[i]) < F.lit(bound[i])
-        cond = lt if cond is None else lt | ((F.col(keys[i]) == F.lit(bound[i])) & cond)
+        lit = _literal(bound[i], types[i])
+        lt = F.col(keys[i]) < lit
+        cond = lt if cond is None else lt | ((F.col(keys[i]) == lit) & cond)
     return cond
 
 
-def _bucket_of(keys: Sequence[str], bounds: list[tuple], lo: int, hi: int) -> Column:
+def _bucket_of(keys, types, bounds: list[tuple], lo: int, hi: int) -> Column:
     """Index of the bucket holding the key, by binary search over boundaries."""
     if lo == hi:
         return F.lit(lo)
     mid = (lo + hi + 1) // 2
-    return F.when(_less(keys, bounds[mid - 1]), _bucket_of(keys, bounds, lo, mid - 1)).otherwise(
-        _bucket_of(keys, bounds, mid, hi)
-    )
+    return F.when(
+        _less(keys, types, bounds[mid - 1]), _bucket_of(keys, types, bounds, lo, mid - 1)
+    ).otherwise(_bucket_of(keys, types, bounds, mid, hi))
 
 
 def number_rows(
@@ -60,16 +71,17 @@ def number_rows(
     keys = list(order_by)
     total = df.count()
     buckets = max(1, math.ceil(total / rows_per_bucket))
+    start_col = start if isinstance(start, Column) else F.lit(start)
     if buckets == 1:
-        tagged = df.withColumn("_bucket", F.lit(0))
-    else:
-        fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
-        sample = sorted(
-            tuple(r) for r in df.select(*keys).sample(fraction=fraction, seed=_SEED).collect()
-        )
-        step = len(sample) / buckets
-        bounds = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)})
-        tagged = df.withColumn("_bucket", _bucket_of(keys, bounds, 0, len(bounds)))
+        # At most ``rows_per_bucket`` rows (just counted): one task numbers them.
+        w1 = Window.orderBy(*keys)
+        return df.withColumn(name, (F.row_number().over(w1) - 1 + start_col).cast("long"))
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
+    sample = sorted(tuple(r) for r in df.select(*keys).sample(fraction=fraction, seed=_SEED).collect())
+    step = len(sample) / buckets
+    bounds = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)})
+    types = [df.schema[k].dataType for k in keys]
+    tagged = df.withColumn("_bucket", _bucket_of(keys, types, bounds, 0, len(bounds)))
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # One row per bucket, so this window's single partition stays tiny.
     offsets = sizes.select(
@@ -77,7 +89,6 @@ def number_rows(
         (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
     )
     w = Window.partitionBy("_bucket").orderBy(*keys)
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         tagged.join(F.broadcast(offsets), "_bucket")
         .withColumn(name, (F.col("_offset") + F.row_number().over(w) - 1 + start_col).cast("long"))

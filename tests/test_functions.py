@@ -83,3 +83,14 @@ def test_number_rows_is_dense_ordered_and_partition_free(spark, keys, per_bucket
     pairs = sorted((r.seq, (r.a, r.b)) for r in got.collect())
     assert [s for s, _ in pairs] == list(range(10, 10 + len(keys)))
     assert [k for _, k in pairs] == sorted(keys, key=lambda k: (k[0], k[1].encode("utf-8")))
+
+
+def test_number_rows_with_time_keys_over_buckets(spark):
+    import datetime
+
+    base = datetime.datetime(2019, 1, 1, 23, 30)
+    rows = [(base + datetime.timedelta(hours=7 * i), i % 3) for i in range(40)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, k int").repartition(4)
+    got = number_rows(df, ["t", "k"], "seq", rows_per_bucket=6).orderBy("seq").collect()
+    assert [r.seq for r in got] == list(range(1, 41))
+    assert [(r.t, r.k) for r in got] == sorted(rows)
