@@ -89,6 +89,7 @@ class Mart:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._committed: list[int] | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -117,8 +118,11 @@ class Mart:
         return self._raw(LOG)
 
     def committed_batches(self) -> list[int]:
-        """Numbers of the committed batches (one per load, a short list)."""
-        return sorted(r[0] for r in self.log().select(BATCH).distinct().collect())
+        """Numbers of the committed batches (one per load, a short list).
+        Kept until this object commits; a mart has one writer at a time."""
+        if self._committed is None:
+            self._committed = sorted(r[0] for r in self.log().select(BATCH).distinct().collect())
+        return self._committed
 
     def read(self, table: str) -> DataFrame:
         """Committed rows of ``table``.
@@ -158,7 +162,9 @@ class Mart:
 
     def commit(self, batch: int, log_rows: DataFrame) -> None:
         """Record a batch as committed by writing its log rows."""
+        self._committed = None
         self.write_batch(batch, {LOG: log_rows})
+        self._committed = None
 
     def seed(self, tables_dir: str) -> Mart:
         """Load a prior star schema (one Parquet table per name in
