@@ -1,6 +1,6 @@
 """Group lookup where each incoming name is a case-insensitive pattern.
 
-Semantics of the original row-at-a-time loader: names are taken in
+Semantics (those of a row-at-a-time loader): names are taken in
 first-arrival order; each name is a pattern (``_`` one character, ``%`` any
 run, everything else literal and case-insensitive) matched against the
 members that exist at that moment -- the given ones plus those created by
