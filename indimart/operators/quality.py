@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from indimart.functions.joins import bounded_side
 from indimart.spec import METRICS
 
 _PAIR = ["file_id", "grupo_economico", "variavel"]
@@ -77,7 +78,9 @@ def file_quality_summary(
     )
 
 
-def redelivered_file_changes(manifest: DataFrame, read_files: DataFrame, tidy: DataFrame) -> DataFrame:
+def redelivered_file_changes(
+    manifest: DataFrame, read_files: DataFrame, tidy: DataFrame, file_count: int | None = None
+) -> DataFrame:
     """Metric values a re-published file changed against the previous delivery
     of the same path.
 
@@ -93,6 +96,8 @@ def redelivered_file_changes(manifest: DataFrame, read_files: DataFrame, tidy: D
         .join(read_files, "file_id", "left_semi")
         .select("path", "file_id", "previous_file_id")
     )
+    if file_count is not None:
+        pairs = bounded_side(pairs, file_count)
     keys = ["ano", "mes", "grupo_economico"]
     values = F.array(*[F.struct(F.lit(m).alias("metrica"), F.col(m).alias("v")) for m in METRICS])
     new = tidy.join(pairs, "file_id").select(

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indimart.functions.cells import null_tokens, parse_number
+from indimart.functions.joins import bounded_side
 from indimart.sources.scan import data_rows
 from indimart.spec import HEADER_RENAMES, HEADLINE_METRIC, METRIC_LABELS, NULL_TOKENS
 
@@ -251,10 +252,15 @@ def require_metric(pivoted: DataFrame, headline: str = HEADLINE_METRIC) -> DataF
 
 
 def transform_report(
-    pivoted: DataFrame, manifest: DataFrame, headline: str = HEADLINE_METRIC
+    pivoted: DataFrame,
+    manifest: DataFrame,
+    headline: str = HEADLINE_METRIC,
+    file_count: int | None = None,
 ) -> DataFrame:
     """Tidy metrics: pivoted rows with the headline indicator, of files whose
-    service is in the catalog."""
+    service is in the catalog. ``file_count`` bounds the manifest."""
     known = manifest.where("known").select("file_id")
+    if file_count is not None:
+        known = bounded_side(known, file_count)
     return pivoted.where(F.col(headline).isNotNull()).join(known, "file_id", "left_semi")
 

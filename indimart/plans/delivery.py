@@ -78,7 +78,9 @@ class Delivery:
 
     @cached_property
     def tidy(self) -> DataFrame:
-        return reshape.transform_report(self.pivoted, self.manifest)
+        return reshape.transform_report(
+            self.pivoted, self.manifest, file_count=self.file_count
+        )
 
     @cached_property
     def checks(self) -> DataFrame:

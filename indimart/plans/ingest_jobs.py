@@ -128,7 +128,7 @@ def file_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivered_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each re-published file changed against its previous delivery."""
     d = Delivery.load(spark, tables_dir)
-    return quality.redelivered_file_changes(d.manifest, d.read_files, d.tidy)
+    return quality.redelivered_file_changes(d.manifest, d.read_files, d.tidy, d.file_count)
 
 
 def empty_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indimart.functions.joins import bounded_side
 from indimart.operators import dimensions as dims
 from indimart.operators.decimals import cast_fact_decimals
 from indimart.operators.facts import check_constraints
@@ -70,11 +71,14 @@ def file_statuses(delivery: Delivery, fixed: DataFrame | None = None) -> DataFra
     )
 
 
-def loadable_rows(fixed: DataFrame, statuses: DataFrame) -> DataFrame:
+def loadable_rows(fixed: DataFrame, statuses: DataFrame, file_count: int | None = None) -> DataFrame:
     """Tidy rows in fixed-point types (``fixed``) of the files that load, with
-    the file's ``arrival_rank`` and ``service``."""
+    the file's ``arrival_rank`` and ``service``. ``file_count`` bounds the
+    statuses (one row per file)."""
     fixed = fixed.drop("overflow")
     loaded = statuses.where(F.col("status") == "loaded").select("file_id", "arrival_rank", "service")
+    if file_count is not None:
+        loaded = bounded_side(loaded, file_count)
     return fixed.join(loaded, "file_id")
 
 
@@ -111,7 +115,7 @@ def plan_load(
     state of ``mart``; ``fixed`` holds the tidy rows in fixed-point types.
     Loadable rows are staged under ``stage_dir``."""
     spark = mart.spark
-    loadable = stage(loadable_rows(fixed, statuses), f"{stage_dir}/loadable")
+    loadable = stage(loadable_rows(fixed, statuses, statuses.count()), f"{stage_dir}/loadable")
     marks = mart.high_water()
     dim_time = mart.read(DIM_TIME)
     dim_service = mart.read(DIM_SERVICE)
