@@ -197,6 +197,7 @@ def _log_rows(mart: Mart, batch: int, run_id: str, plan: LoadPlan) -> DataFrame:
             F.when(loaded, F.coalesce("facts_written", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("facts_written"),
             F.when(loaded, F.coalesce("rows_rejected", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows_rejected"),
             *[F.lit(marks[k] + n).cast("long").alias(k) for k, n in counts.items()],
+            F.lit(None).cast("string").alias("base_path"),
         )
     )
 
@@ -277,9 +278,8 @@ def run_status(mart: Mart, run_id: str) -> DataFrame:
 
 def run_facts(mart: Mart, run_id: str) -> DataFrame:
     """Facts appended by one run."""
-    batches = mart.log().where(F.col("run_id") == run_id).select("load_batch").distinct()
-    raw = mart.spark.read.parquet(mart.path(FACT))
-    return raw.join(F.broadcast(batches), "load_batch", "left_semi").select(*FACT_COLUMNS)
+    batches = [r[0] for r in mart.log().where(F.col("run_id") == run_id).select("load_batch").distinct().collect()]
+    return mart.batch_rows(FACT, batches).select(*FACT_COLUMNS)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:

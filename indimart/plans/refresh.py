@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indimart.operators import report
-from indimart.sinks.mart import BATCH, Mart
+from indimart.sinks.mart import Mart
 from indimart.sinks.versions import VersionedTable
 from indimart.spec import DIM_GROUP, DIM_TIME, FACT, REPORT_GROUPS, REPORT_MEASURE
 
@@ -60,8 +60,7 @@ class ReportRefresher:
         new_batches = [b for b in self.mart.committed_batches() if b > done]
         if not new_batches:
             return False
-        raw = self.spark.read.parquet(self.mart.path(FACT))
-        delta_facts = raw.where(F.col(BATCH).isin(new_batches)).drop(BATCH)
+        delta_facts = self.mart.batch_rows(FACT, new_batches)
         sums = report.measure_sums(
             delta_facts, self.mart.read(DIM_TIME), self.mart.read(DIM_GROUP), [self.measure]
         )

@@ -9,6 +9,9 @@ batch's members and facts become visible together or not at all.
 
 The log also carries the id high-water marks after each batch, so the next
 load continues ids without scanning the fact table.
+
+A mart can be layered on a prior star schema stored elsewhere: its tables
+are read in place as batch 0 and never copied or written.
 """
 
 from __future__ import annotations
@@ -60,6 +63,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("max_id_servico", T.LongType()),
     T.StructField("max_id_grupo_economico", T.LongType()),
     T.StructField("max_id_fato", T.LongType()),
+    T.StructField("base_path", T.StringType()),
 ])
 SCHEMAS = {
     DIM_TIME: DIM_TIME_SCHEMA,
@@ -90,16 +94,39 @@ class Mart:
         self.spark = spark
         self.root = root.rstrip("/")
         self._committed: list[int] | None = None
+        self._base: str | None = None
+        self._base_known = False
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _raw(self, table: str) -> DataFrame:
+    def _own(self, table: str) -> DataFrame:
         return self.spark.read.schema(_with_batch(SCHEMAS[table])).parquet(self.path(table))
 
+    def base(self) -> str | None:
+        """Folder of the prior star schema this mart is layered on, if any."""
+        if not self._base_known:
+            rows = self._own(LOG).where(F.col("base_path").isNotNull()).select("base_path").limit(1).collect()
+            self._base = rows[0][0] if rows else None
+            self._base_known = True
+        return self._base
+
+    def _raw(self, table: str) -> DataFrame:
+        own = self._own(table)
+        if table in ID_COLUMNS and self.base() is not None:
+            prior = read_table(self.spark, self.base(), table).select(
+                [F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields]
+            ).withColumn(BATCH, F.lit(0).cast("long"))
+            return prior.unionByName(own)
+        return own
+
+    def batch_rows(self, table: str, batches: list[int]) -> DataFrame:
+        """Rows of ``table`` written by the given batches (committed or not)."""
+        return self._raw(table).where(F.col(BATCH).isin(batches)).drop(BATCH)
+
     def exists(self, table: str) -> bool:
         try:
-            self._raw(table).limit(0).collect()
+            self._own(table).limit(0).collect()
         except Exception:
             return False
         return True
@@ -115,7 +142,7 @@ class Mart:
 
     def log(self) -> DataFrame:
         """Per-file rows of all committed batches."""
-        return self._raw(LOG)
+        return self._own(LOG)
 
     def committed_batches(self) -> list[int]:
         """Numbers of the committed batches (one per load, a short list).
@@ -167,25 +194,20 @@ class Mart:
         self._committed = None
 
     def seed(self, tables_dir: str) -> Mart:
-        """Load a prior star schema (one Parquet table per name in
-        ``tables_dir``) as the first committed batch, once."""
+        """Layer the mart on a prior star schema (one Parquet table per name in
+        ``tables_dir``), read in place as the first committed batch, once."""
         if self.exists(LOG) and self.next_batch() > 0:
             return self
-        self.create((REJECTED, FACT_SOURCE, LOG))
-        frames = {}
+        self.create()
         marks = {}
-        for table in (DIM_TIME, DIM_SERVICE, DIM_GROUP, FACT):
-            df = read_table(self.spark, tables_dir, table).select(
-                [F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields]
-            )
-            frames[table] = df
-        self.write_batch(0, frames)
         for table, id_col in ID_COLUMNS.items():
-            marks[f"max_{id_col}"] = self._raw(table).where(F.col(BATCH) == 0).agg(F.max(id_col)).first()[0] or 0
+            value = read_table(self.spark, tables_dir, table).agg(F.max(id_col)).first()[0]
+            marks[f"max_{id_col}"] = int(value or 0)
         log = self.spark.createDataFrame(
             [(SEED_RUN, None, "seed", None, 0, 0, marks["max_id_tempo"], marks["max_id_servico"],
-              marks["max_id_grupo_economico"], marks["max_id_fato"])],
+              marks["max_id_grupo_economico"], marks["max_id_fato"], tables_dir.rstrip("/"))],
             LOG_SCHEMA,
         )
         self.commit(0, log)
+        self._base_known = False
         return self
