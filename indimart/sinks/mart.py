@@ -96,12 +96,19 @@ class Mart:
         self._committed: list[int] | None = None
         self._base: str | None = None
         self._base_known = False
+        self._present: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def _own(self, table: str) -> DataFrame:
-        return self.spark.read.schema(_with_batch(SCHEMAS[table])).parquet(self.path(table))
+        """The table's own batch partitions; empty while nothing was written."""
+        schema = _with_batch(SCHEMAS[table])
+        if table not in self._present:
+            if not self.exists(table):
+                return self.spark.createDataFrame([], schema)
+            self._present.add(table)
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def base(self) -> str | None:
         """Folder of the prior star schema this mart is layered on, if any."""
@@ -126,7 +133,7 @@ class Mart:
 
     def exists(self, table: str) -> bool:
         try:
-            self._own(table).limit(0).collect()
+            self.spark.read.schema(_with_batch(SCHEMAS[table])).parquet(self.path(table)).limit(0).collect()
         except Exception:
             return False
         return True
@@ -186,6 +193,7 @@ class Mart:
                 .partitionBy(BATCH)
                 .parquet(self.path(table))
             )
+            self._present.add(table)
 
     def commit(self, batch: int, log_rows: DataFrame) -> None:
         """Record a batch as committed by writing its log rows."""
@@ -198,7 +206,6 @@ class Mart:
         ``tables_dir``), read in place as the first committed batch, once."""
         if self.exists(LOG) and self.next_batch() > 0:
             return self
-        self.create()
         marks = {}
         for table, id_col in ID_COLUMNS.items():
             value = read_table(self.spark, tables_dir, table).agg(F.max(id_col)).first()[0]
