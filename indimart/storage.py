@@ -29,9 +29,11 @@ def shared_root(spark: SparkSession) -> str:
     be visible to other executors.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
