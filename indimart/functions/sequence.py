@@ -60,23 +60,26 @@ def number_rows(
     name: str = "seq",
     start: Column | int = 1,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in ``order_by`` order.
 
     ``order_by`` must be a unique, non-null key of ``df``. ``start`` may be a
     column of a one-row frame's value (e.g. ``max(id) + 1``) given as a
-    literal. Runs a count and, above one bucket, a bounded sample job; callers
-    should pass a stored or cached frame when its lineage is expensive.
+    literal. Runs a count -- unless ``row_bound``, a known upper bound on the
+    number of rows, is given -- and, above one bucket, a bounded sample job;
+    callers should pass a stored or cached frame when its lineage is
+    expensive.
     """
     keys = list(order_by)
-    total = df.count()
+    total = row_bound if row_bound is not None else df.count()
     buckets = max(1, math.ceil(total / rows_per_bucket))
     start_col = start if isinstance(start, Column) else F.lit(start)
     if buckets == 1:
         # At most ``rows_per_bucket`` rows (just counted): one task numbers them.
         w1 = Window.orderBy(*keys)
         return df.withColumn(name, (F.row_number().over(w1) - 1 + start_col).cast("long"))
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(total, 1))
     sample = sorted(tuple(r) for r in df.select(*keys).sample(fraction=fraction, seed=_SEED).collect())
     step = len(sample) / buckets
     bounds = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)})

@@ -154,7 +154,7 @@ def plan_load(
         dims.group_key_map(group_after),
     )
     facts = stage(
-        dims.surrogate_keys(resolved, marks["max_id_fato"]).select(
+        dims.surrogate_keys(resolved, marks["max_id_fato"], row_bound=loadable.count()).select(
             *FACT_COLUMNS, "file_id", "ano", "mes", "grupo_economico"
         ),
         f"{stage_dir}/facts",

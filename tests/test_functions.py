@@ -94,3 +94,13 @@ def test_number_rows_with_time_keys_over_buckets(spark):
     got = number_rows(df, ["t", "k"], "seq", rows_per_bucket=6).orderBy("seq").collect()
     assert [r.seq for r in got] == list(range(1, 41))
     assert [(r.t, r.k) for r in got] == sorted(rows)
+
+
+def test_number_rows_with_a_row_bound_matches_counted(spark):
+    df = spark.createDataFrame([(i, str(i % 7)) for i in range(50)], "a int, b string").repartition(3)
+    counted = {(r.a, r.b): r.seq for r in number_rows(df, ["b", "a"], "seq", rows_per_bucket=8).collect()}
+    bounded = {
+        (r.a, r.b): r.seq
+        for r in number_rows(df, ["b", "a"], "seq", rows_per_bucket=8, row_bound=200).collect()
+    }
+    assert counted == bounded
