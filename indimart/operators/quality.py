@@ -3,11 +3,13 @@ what a re-published file changed."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indimart.functions.joins import bounded_side
-from indimart.spec import METRICS
+from indimart.spec import HEADLINE_METRIC, METRICS, NULL_TOKENS
 
 _PAIR = ["file_id", "grupo_economico", "variavel"]
 
@@ -41,37 +43,67 @@ def duplicate_report_rows(keyed: DataFrame, extracted: DataFrame) -> DataFrame:
     )
 
 
-def _per_file(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy("file_id").agg(F.count(F.lit(1)).alias(name))
-
-
 def file_quality_summary(
     layouts: DataFrame,
     data: DataFrame,
     month_cells: DataFrame,
-    failures: DataFrame,
-    keyless: DataFrame,
+    keyed: DataFrame,
     repeated: DataFrame,
-    no_indicator: DataFrame,
-    tidy: DataFrame,
+    pivoted: DataFrame,
+    known_files: DataFrame,
+    tokens: Sequence[str] = NULL_TOKENS,
+    headline: str = HEADLINE_METRIC,
 ) -> DataFrame:
     """Per readable file: data rows, month cells, unparsable cells, rows
     without group or label, repeated (group, label) pairs, pivoted rows
-    without the headline indicator, and tidy rows. Absent counts are 0."""
+    without the headline indicator, and tidy rows. Absent counts are 0.
+
+    Counts that share an input come out of one aggregation: all and
+    unparsable cells from the month cells, rows without and with the
+    headline indicator from the pivot (tidy rows only for ``known_files``,
+    the files whose service is in the catalog).
+    """
+    failed = (
+        F.col("cell").isNotNull()
+        & ~F.col("cell").isin(list(tokens))
+        & F.col("valor").isNull()
+        & F.col("grupo_economico").isNotNull()
+        & F.col("variavel").isNotNull()
+    )
     parts = [
-        _per_file(data, "data_rows"),
-        _per_file(month_cells, "month_cells"),
-        _per_file(failures, "bad_cells"),
-        _per_file(keyless, "keyless_rows"),
-        _per_file(repeated, "repeated_pairs"),
-        _per_file(no_indicator, "no_indicator_rows"),
-        _per_file(tidy, "tidy_rows"),
+        data.groupBy("file_id").agg(F.count(F.lit(1)).alias("data_rows")),
+        month_cells.groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("month_cells"), F.count_if(failed).alias("bad_cells")
+        ),
+        keyed.groupBy("file_id").agg(
+            F.count_if(F.col("grupo_economico").isNull() | F.col("variavel").isNull()).alias(
+                "keyless_rows"
+            )
+        ),
+        repeated.groupBy("file_id").agg(F.count(F.lit(1)).alias("repeated_pairs")),
+        pivoted.groupBy("file_id")
+        .agg(
+            F.count_if(F.col(headline).isNull()).alias("no_indicator_rows"),
+            F.count_if(F.col(headline).isNotNull()).alias("_with_indicator"),
+        )
+        .join(known_files.withColumn("_known", F.lit(True)), "file_id", "left")
+        .select(
+            "file_id",
+            "no_indicator_rows",
+            F.when(F.col("_known"), F.col("_with_indicator")).otherwise(F.lit(0)).alias("tidy_rows"),
+        ),
+    ]
+    names = [
+        "data_rows",
+        "month_cells",
+        "bad_cells",
+        "keyless_rows",
+        "repeated_pairs",
+        "no_indicator_rows",
+        "tidy_rows",
     ]
     out = layouts.select("file_id")
-    names = []
     for part in parts:
-        name = part.columns[1]
-        names.append(name)
         out = out.join(part, "file_id", "left")
     return out.select(
         "file_id", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names]

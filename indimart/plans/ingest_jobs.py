@@ -117,11 +117,10 @@ def file_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         d.layouts,
         d.data,
         d.cells,
-        reshape.cell_coercion_failures(d.cells),
-        reshape.drop_null_keys(d.keyed),
+        d.keyed,
         quality.duplicate_report_rows(d.keyed, d.extracted),
-        reshape.require_metric(d.pivoted),
-        d.tidy,
+        d.pivoted,
+        d.manifest.where("known").select("file_id"),
     )
 
 
