@@ -1,19 +1,16 @@
 """Table access and the shared work folder.
 
 Jobs that must write intermediate or output tables put them under the shared
-folder the cluster names in ``spark.checkpoint.dir``. A folder is only chosen
-here when that setting is unset and Spark runs in local mode.
+folder the cluster names in ``spark.checkpoint.dir``. Where that is unset they
+use a folder inside ``spark.sql.warehouse.dir``, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_CHECKPOINT_KEY = "spark.checkpoint.dir"
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
@@ -21,30 +18,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
-
-    Reads ``spark.checkpoint.dir``. When it is unset and Spark runs in local
-    mode, a fresh local folder is made and set as the checkpoint folder; on a
-    cluster an unset folder is an error, since a machine-local folder would not
-    be visible to other executors.
-    """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    sc = spark.sparkContext
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="indimart-"))
-    return sc.getCheckpointDir().rstrip("/")
+    """The folder for intermediate data, also made the session's checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work-files"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def save(table: DataFrame, purpose: str) -> DataFrame:
+    """Write ``table`` to a new work folder and read it back, which cuts its lineage."""
+    path = new_work_dir(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
