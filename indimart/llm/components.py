@@ -9,7 +9,8 @@ from indimart.storage import save
 
 
 def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") / 2**32)).first())
+    """A digest that tells whether a set of edges has changed."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
