@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indimart.llm import language, scoring, top_k, toxicity, url_filter
 from indimart.llm.decontamination import contamination
 from indimart.llm.line_dedup import drop_shared_lines
+from indimart.llm.packing import pack, token_pieces
 from indimart.llm.simhash import near_duplicates
-from indimart.storage import read_table
+from indimart.llm.token_files import ids_crc32, read_tokens, with_starts, write_tokens
+from indimart.llm.tokens import read_definition
+from indimart.storage import new_work_dir, read_table
 
 
 def decontaminate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +54,84 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a tokenized document: its place in one of the 4096-token sequences."""
+    definition = read_definition(_tokenizer("word_bpe_49k.json", tokenizer_dir))
+    docs = read_table(spark, tables_dir, "documents")
+    packed = pack(token_pieces(docs, definition, end_id=1, capacity=4096), capacity=4096)
+    return packed.withColumnRenamed("crc32", "ids_crc32")
+
+
+def store_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, read back from its token file: position, size and digest of its ids."""
+    definition = read_definition(_tokenizer("byte_bpe_50k.json", tokenizer_dir))
+    path = new_work_dir(spark, "token-files")
+    write_tokens(read_table(spark, tables_dir, "documents"), path, definition, end_id=0)
+    tokens = read_tokens(spark, path).withColumn("ids_crc32", ids_crc32()("ids")).drop("ids")
+    return with_starts(tokens).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def _held_out(modulus: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that models must not learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % modulus) == fold
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: a toxicity score learned from the labels of three quarters of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").filter(~_held_out(4, 2))
+    score = toxicity.toxicity(toxicity.train(docs, labels))
+    scored = docs.select("doc_id", _held_out(4, 2).alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector by integer inner product."""
+    return top_k.nearest(read_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+#: Host, path and verdict of the rules that pages are judged by.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: the url rule that fits it and whether rule or link graph allow it."""
+    judged = url_filter.judge(read_table(spark, tables_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a model of six sevenths of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    model, counts = scoring.train(docs.filter(~_held_out(7, 2)))
+    return scoring.score(docs, model, counts).select(
+        "doc_id",
+        _held_out(7, 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its language, learned from the labelled texts of four fifths of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language.train(docs.filter(~_held_out(5, 0)))
+    found = docs.select(
+        "doc_id", _held_out(5, 0).alias("held_out"), language.identify(model)("text").alias("found")
+    )
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
