@@ -17,6 +17,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         ids = Memo(word_id)
         for batch in batches:
             words = [text.lower().split() for text in as_bytes(batch["text"])]
-            found = np.fromiter((ids[x] for text in words for x in text), np.int64)
+            found = np.fromiter(map(ids.__getitem__, chain.from_iterable(words)), np.int64)
             found, n = np.unique(np.append(found, np.full(len(words), END)), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["word", "n"])
 
@@ -214,11 +215,11 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, id: str = "d
     under the model and ``base_score`` under add-one smoothed word frequencies. A
     null or empty text has the end mark alone. Repeated rows each get a row.
     """
-    kind = "struct<tokens: bigint, known: bigint, base: double, score: double, rare: array<struct<word: bigint, n: bigint>>>"
+    kind = "struct<tokens: bigint, known: bigint, base: double, score: double, rare: array<bigint>>"
 
     @F.arrow_udf(kind)
     def parts(texts: pa.Array) -> pa.Array:
-        ids, columns, rare, ends = model.memo(), [[], [], [], []], [], [0]
+        ids, columns, rare, ends = model.memo(), [[], [], [], []], [], [np.zeros(1, np.int64)]
         log_counts = np.log10(model.counts + 1.0)
         for found, sizes in _parts(as_bytes(texts), ids, model.end()):
             at, features = model.examples(found, sizes)
@@ -231,14 +232,11 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, id: str = "d
             starts = np.cumsum(sizes) - sizes
             for column, x in zip(columns, (sizes, *(np.add.reduceat(x, starts) for x in (known.astype(np.int64), base, chances))), strict=True):
                 column.append(x)
-            for a, b in zip(starts.tolist(), (starts + sizes).tolist(), strict=True):
-                own = tokens[a:b][~known[a:b]]
-                own, n = np.unique(own, return_counts=True)
-                rare.append((own, n))
-                ends.append(ends[-1] + len(own))
-        flat = [np.concatenate([x[i] for x in rare] or [np.empty(0, np.int64)]) for i in (0, 1)]
+            rare.append(tokens[~known])
+            ends.append(ends[-1][-1] + np.cumsum(sizes - columns[1][-1]))
         lists = pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(x) for x in flat], ["word", "n"])
+            pa.array(np.concatenate(ends), pa.int32()),
+            pa.array(np.concatenate([*rare, np.empty(0, np.int64)])),
         )
         kinds = [np.int64, np.int64, np.float64, np.float64]
         arrays = [pa.array(np.concatenate(x or [np.empty(0)]).astype(k)) for x, k in zip(columns, kinds, strict=True)]
@@ -249,13 +247,13 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, id: str = "d
     unseen_share = (model.n_once + 1) / (model.n_rare + 2)
     seen_once = F.log10(F.lit((1 - unseen_share) / max(1, model.n_rare)))
     rare = (
-        rows.select("row", F.inline("rare"))
-        .join(counts.withColumnRenamed("n", "count"), "word", "left")
+        rows.select("row", F.explode("rare").alias("word"))
+        .join(counts, "word", "left")
         .groupBy("row")
         .agg(
-            F.sum(F.when(F.col("count") > 0, F.col("n"))).alias("more_known"),
-            F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("more_base"),
-            F.sum(F.col("n") * F.coalesce(F.log10("count") + seen_once, F.log10(F.lit(unseen_share)))).alias("more_score"),
+            F.count("n").alias("more_known"),
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"),
+            F.sum(F.coalesce(F.log10("n") + seen_once, F.log10(F.lit(unseen_share)))).alias("more_score"),
         )
     )
     more = lambda name: F.coalesce(name, F.lit(0))
