@@ -16,11 +16,11 @@ from indimart.spec import NULL_TOKENS
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction (or a point and digits), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Infinity in any case, optionally signed.
-INFINITY_PATTERN = r"^[+-]?(inf|infinity)$"
+INFINITY_PATTERN = r"^[+-]?(inf|infinity)\z"
 # A month header: four digits, a dash, then one or two digits.
-PERIOD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}$"
+PERIOD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}\z"
 
 
 def null_tokens(col: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:

@@ -1,14 +1,10 @@
-"""Numeric column helpers: fixed-point conversion and report rounding."""
+"""Fixed-point conversion."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 from pyspark.sql import types as T
 
-# Number of decimal places reports are published with.
-REPORT_DECIMALS = 6
-
 
 def to_fixed_point(col: Column, dtype: T.DecimalType) -> Column:
     """Convert a double to a fixed-point decimal, rounding half away from zero.
@@ -18,29 +14,3 @@ def to_fixed_point(col: Column, dtype: T.DecimalType) -> Column:
     fit the precision, and infinities, become null.
     """
     return col.try_cast(dtype)
-
-
-def round_report(col: Column, digits: int = REPORT_DECIMALS) -> Column:
-    """Round a double half up at ``digits`` places, as reports are published.
-
-    Uses ``floor(x * 10^d + 0.5) / 10^d`` so the published value does not
-    depend on the last bits of floating-point summation order. Values too
-    large to scale, infinities and NaN pass through unchanged.
-    """
-    scale = float(10**digits)
-    scaled = col * F.lit(scale) + F.lit(0.5)
-    return F.when(
-        F.abs(col) < F.lit(1e15 / scale), F.floor(scaled).cast("double") / F.lit(scale)
-    ).otherwise(col)
-
-
-def round_report_columns(df: DataFrame, digits: int = REPORT_DECIMALS) -> DataFrame:
-    """Apply :func:`round_report` to every double column of ``df``."""
-    return df.select(
-        [
-            round_report(F.col(f.name), digits).alias(f.name)
-            if isinstance(f.dataType, T.DoubleType)
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )

@@ -23,6 +23,8 @@ Rebuilt as set operations:
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def _like() -> Column:
 
 
 def pattern_group_upsert(
-    loadable: DataFrame, dim_group: DataFrame, stage_dir: str, max_rounds: int = 10_000
+    loadable: DataFrame, dim_group: DataFrame, stage_dir: str
 ) -> DataFrame:
     """Resolve the distinct group names of ``loadable`` pattern-wise.
 
@@ -125,7 +127,7 @@ def pattern_group_upsert(
         ),
         f"{stage_dir}/state-0",
     )
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         open_ = state.where(F.col("outcome").isNull())
         if open_.limit(1).count() == 0:
             break

@@ -71,8 +71,6 @@ def measure_sums(
     for m in measures:
         aggs += [F.sum(m).alias(f"{m}__sum"), F.count(m).alias(f"{m}__n")]
     slim = facts.select("id_tempo", "id_grupo_economico", *by, *measures)
-    if len(measures) == 1:
-        slim = slim.where(F.col(measures[0]).isNotNull())
     partial = slim.groupBy("id_tempo", "id_grupo_economico", *by).agg(*aggs)
     joined = partial.join(_months(dim_time), "id_tempo").join(
         _groups(dim_group), "id_grupo_economico"

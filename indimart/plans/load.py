@@ -38,7 +38,7 @@ from indimart.operators.facts import check_constraints
 from indimart.plans.delivery import Delivery
 from indimart.sinks.mart import FACT_SOURCE, LOG, REJECTED, Mart
 from indimart.spec import DIM_GROUP, DIM_SERVICE, DIM_TIME, FACT, FACT_COLUMNS
-from indimart.storage import new_work_dir
+from indimart.storage import new_work_dir, save
 
 STATUS_COLUMNS = ["file_id", "status", "reason", "facts_written", "rows_rejected"]
 
@@ -213,10 +213,12 @@ def load_batch(
     spark = mart.spark
     batch = mart.next_batch()
     plan = plan_load(mart, fixed, statuses, new_work_dir(spark, f"stage-{batch}"))
-    violations = plan.validate()
-    if violations.limit(1).count() > 0:
-        rows = [r.asDict() for r in violations.limit(20).collect()]
-        raise LoadValidationError(f"load would violate the star schema: {rows}")
+    violations = save(plan.validate(), f"violations-{batch}")
+    if not violations.isEmpty():
+        raise LoadValidationError(
+            f"{violations.count()} violations of the star schema, listed in "
+            f"{violations.inputFiles()[0].rpartition('/')[0]}; the first is {violations.first().asDict()}"
+        )
     staged = plan.facts
     mart.write_batch(
         batch,

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indimart.functions.numeric import round_report_columns
 from indimart.operators import dimensions as dims
 from indimart.operators import facts as fact_ops
 from indimart.operators import report
@@ -20,9 +19,9 @@ from indimart.plans import load
 from indimart.plans.delivery import Delivery
 from indimart.sinks.mart import FACT_SOURCE, REJECTED, Mart
 from indimart.spec import DIM_GROUP, DIM_SERVICE, DIM_TIME, FACT, FACT_COLUMNS
-from indimart.storage import new_work_dir
+from indimart.storage import new_work_dir, read_table
 
-_LOADED: dict[tuple[str, str], tuple[Mart, str]] = {}
+_LOADED: dict[tuple, tuple[Mart, str]] = {}
 
 
 def fresh_mart(spark: SparkSession, tables_dir: str) -> Mart:
@@ -31,8 +30,13 @@ def fresh_mart(spark: SparkSession, tables_dir: str) -> Mart:
 
 
 def loaded_mart(spark: SparkSession, tables_dir: str) -> tuple[Mart, str]:
-    """The mart after one run over every delivered file, and the run id."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    """The mart after one run over every delivered file, and the run id.
+
+    It is kept for the session as long as the list of delivered files stays the same.
+    """
+    files = read_table(spark, tables_dir, "report_files")
+    seen = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    key = (spark.sparkContext.applicationId, tables_dir, *seen)
     if key not in _LOADED:
         mart = fresh_mart(spark, tables_dir)
         run_id = load.run_all_sources(mart, Delivery.load(spark, tables_dir))
@@ -129,7 +133,7 @@ def group_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def variation_report_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The variation report over the star schema after loading every file."""
     mart, _ = loaded_mart(spark, tables_dir)
-    return round_report_columns(
+    return (
         report.variation_report(mart.read(FACT), mart.read(DIM_TIME), mart.read(DIM_GROUP))
     )
 
@@ -186,7 +190,6 @@ def incremental_report_refresh(spark: SparkSession, tables_dir: str) -> DataFram
     loaded as its own batch in arrival order and the stored report is
     brought up to date after each commit.
     """
-    from indimart.functions.numeric import round_report_columns as rounded
     from indimart.plans.refresh import ReportRefresher
 
     mart = fresh_mart(spark, tables_dir)
@@ -199,7 +202,7 @@ def incremental_report_refresh(spark: SparkSession, tables_dir: str) -> DataFram
 
     load.run_all_sources(mart, Delivery.load(spark, tables_dir), "refresh", 1, after_step=after_step)
     refresher.refresh()
-    return rounded(refresher.read())
+    return refresher.read()
 
 
 def pattern_group_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

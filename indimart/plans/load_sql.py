@@ -140,24 +140,3 @@ SURROGATE_KEYS_SQL = _W + "SELECT file_id, ano, mes, grupo_economico, seq, id_fa
 GROUP_NAME_VARIANTS_SQL = _W + """SELECT lower(grupo_economico) AS name_key,
     list_sort(list(DISTINCT grupo_economico)) AS spellings, COUNT(*) AS rows
 FROM loadable GROUP BY 1 HAVING COUNT(DISTINCT grupo_economico) >= 2"""
-
-
-def _after_report() -> str:
-    from indimart.operators import report_sql
-
-    body = report_sql.VARIATION_REPORT_SQL
-    assert body.startswith("WITH ")
-    after = (
-        "fato_after AS (SELECT * FROM fato_desempenho_atendimento UNION ALL "
-        f"SELECT {_FACTS} FROM new_facts),\n"
-    )
-    rewritten = (
-        body[len("WITH "):]
-        .replace("FROM fato_desempenho_atendimento f", "FROM fato_after f")
-        .replace("JOIN dim_tempo dt", "JOIN time_after dt")
-        .replace("JOIN dim_grupo_economico dge", "JOIN group_after dge")
-    )
-    return f"WITH {LOAD_CTES},\n{after}{rewritten}"
-
-
-VARIATION_REPORT_AFTER_LOAD_SQL = _after_report()

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indimart.functions.numeric import round_report_columns
 from indimart.operators import facts as fact_ops
 from indimart.operators import report
-from indimart.sinks.tables import write_replace
 from indimart.sinks.versions import VersionedTable
 from indimart.sinks.views import register_variation_view as register_view
 from indimart.spec import DIM_GROUP, DIM_TIME, FACT
-from indimart.storage import new_work_dir, read_table
+from indimart.storage import new_work_dir, read_table, shared_root
 
 
 def _path(tables_dir: str, name: str) -> str:
@@ -24,7 +22,7 @@ def register_variation_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     view = register_view(
         spark, _path(tables_dir, FACT), _path(tables_dir, DIM_TIME), _path(tables_dir, DIM_GROUP)
     )
-    return round_report_columns(view)
+    return view
 
 
 def materialize_variation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,8 +32,8 @@ def materialize_variation_report(spark: SparkSession, tables_dir: str) -> DataFr
     rows = report.variation_report(
         facts, read_table(spark, tables_dir, DIM_TIME), read_table(spark, tables_dir, DIM_GROUP)
     )
-    stored = write_replace(rows, f"{new_work_dir(spark, 'report')}/variation_report")
-    return round_report_columns(stored.orderBy("mes"))
+    table = VersionedTable(spark, f"{shared_root(spark)}/published/variation_report")
+    return table.publish(rows).orderBy("mes")
 
 
 def duplicate_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indimart.functions.numeric import round_report_columns
 from indimart.operators import approx, report
 from indimart.operators import facts as fact_ops
 from indimart.spec import DIM_GROUP, DIM_TIME, FACT, HEADLINE_METRIC, REPORT_MEASURE
@@ -31,7 +30,7 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_period_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 5-day response rate per month and group."""
-    return round_report_columns(report.group_period_mean(*_star(spark, tables_dir)))
+    return report.group_period_mean(*_star(spark, tables_dir))
 
 
 def lag_default(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,24 +39,24 @@ def lag_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = report.lag_default(means).select(
         "mes", "grupo_economico", "ida_mensal_medio", "ida_mes_anterior"
     )
-    return round_report_columns(out)
+    return out
 
 
 def pct_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Percentage change of each group's monthly mean."""
     ch = report.changes(*_star(spark, tables_dir))
-    return round_report_columns(ch.select("mes", "grupo_economico", "taxa_variacao_individual"))
+    return ch.select("mes", "grupo_economico", "taxa_variacao_individual")
 
 
 def period_mean_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean change over all groups per month."""
-    return round_report_columns(report.period_mean_change(report.changes(*_star(spark, tables_dir))))
+    return report.period_mean_change(report.changes(*_star(spark, tables_dir)))
 
 
 def deviation_from_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long form of the report: change, month mean and their difference."""
     dev = report.deviation_from_mean(report.changes(*_star(spark, tables_dir)))
-    return round_report_columns(
+    return (
         dev.select(
             "mes",
             "grupo_economico",
@@ -71,36 +70,36 @@ def deviation_from_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pivot_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deviations pivoted to one column per listed group."""
     dev = report.deviation_from_mean(report.changes(*_star(spark, tables_dir)))
-    return round_report_columns(report.pivot_groups(dev))
+    return report.pivot_groups(dev)
 
 
 def variation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly peer-variation report of the 5-day response rate."""
-    return round_report_columns(report.variation_report(*_star(spark, tables_dir)))
+    return report.variation_report(*_star(spark, tables_dir))
 
 
 def ida_variation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The variation report of the headline indicator."""
-    return round_report_columns(
+    return (
         report.variation_report(*_star(spark, tables_dir), measure=HEADLINE_METRIC)
     )
 
 
 def service_variation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The variation report computed within each service."""
-    return round_report_columns(
+    return (
         report.variation_report(*_star(spark, tables_dir), measure=REPORT_MEASURE, by=["id_servico"])
     )
 
 
 def variation_report_all_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change and deviation from the peer mean for all twelve metrics."""
-    return round_report_columns(report.variation_long_all_metrics(*_star(spark, tables_dir)))
+    return report.variation_long_all_metrics(*_star(spark, tables_dir))
 
 
 def group_month_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of every metric per month and group."""
-    return round_report_columns(report.group_month_panel(*_star(spark, tables_dir)))
+    return report.group_month_panel(*_star(spark, tables_dir))
 
 
 def approx_groups_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +111,7 @@ def approx_groups_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of the groups' monthly mean rates."""
     means = report.group_period_mean(*_star(spark, tables_dir))
-    return round_report_columns(approx.rate_quantiles(means))
+    return approx.rate_quantiles(means)
 
 
 def month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,4 +124,4 @@ def forecast_five_day_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     from indimart.models.forecast import forecast_next_month
 
     means = report.group_period_mean(*_star(spark, tables_dir))
-    return round_report_columns(forecast_next_month(means))
+    return forecast_next_month(means)

@@ -30,7 +30,7 @@ from indimart.spec import (
     FACT,
     FACT_SCHEMA,
 )
-from indimart.storage import read_table
+from indimart.storage import read_if_written, read_table
 
 BATCH = "load_batch"
 LOG = "load_log"
@@ -132,11 +132,7 @@ class Mart:
         return self._raw(table).where(F.col(BATCH).isin(batches)).drop(BATCH)
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.schema(_with_batch(SCHEMAS[table])).parquet(self.path(table)).limit(0).collect()
-        except Exception:
-            return False
-        return True
+        return read_if_written(self.spark, self.path(table), _with_batch(SCHEMAS[table])) is not None
 
     def create(self, tables: tuple[str, ...] | None = None) -> Mart:
         """Create the tables (all by default) that do not exist yet, empty,

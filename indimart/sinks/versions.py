@@ -11,23 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indimart.storage import read_if_written
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _log(self) -> DataFrame:
-        return self.spark.read.schema("version long, published_at timestamp").parquet(
-            f"{self.root}/_versions"
+    def _log(self) -> DataFrame | None:
+        return read_if_written(
+            self.spark, f"{self.root}/_versions", "version long, published_at timestamp"
         )
 
     def current_version(self) -> int | None:
-        try:
-            value = self._log().agg(F.max("version")).first()[0]
-        except Exception:
-            return None
-        return None if value is None else int(value)
+        log = self._log()
+        return log and log.agg(F.max("version")).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame:
         v = self.current_version() if version is None else version

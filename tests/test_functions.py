@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indimart.functions.cells import header_names, is_period, null_tokens, parse_number
-from indimart.functions.numeric import round_report, to_fixed_point
+from indimart.functions.numeric import to_fixed_point
 from indimart.functions.sequence import number_rows
 
 
@@ -65,12 +65,6 @@ def test_to_fixed_point(spark, value, dtype, expected):
     assert (None if got is None else str(got)) == expected
 
 
-def test_round_report(spark):
-    assert _one(spark, round_report, 1.23456749, "double") == 1.234567
-    assert _one(spark, round_report, -0.0000005, "double") == 0.0
-    assert _one(spark, round_report, None, "double") is None
-
-
 @settings(max_examples=15, deadline=None)
 @given(
     keys=st.lists(st.tuples(st.integers(0, 50), st.text(max_size=3)), min_size=0, max_size=60, unique=True),
@@ -104,3 +98,9 @@ def test_number_rows_with_a_row_bound_matches_counted(spark):
         for r in number_rows(df, ["b", "a"], "seq", rows_per_bucket=8, row_bound=200).collect()
     }
     assert counted == bounded
+
+
+def test_a_final_line_break_is_part_of_the_cell(spark):
+    assert _one(spark, parse_number, "12\n", "string") is None
+    assert _one(spark, parse_number, "inf\n", "string") is None
+    assert _one(spark, is_period, "2019-01\n", "string") is False
