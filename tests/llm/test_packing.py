@@ -1,6 +1,7 @@
 import os
 import random
 import zlib
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -31,10 +32,15 @@ def path_of(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def expected_ids(name, text, end):
+@cache
+def whole_text_tokenizer(name):
     tokenizer = Tokenizer.from_file(path_of(name))
     tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return tokenizer
+
+
+def expected_ids(name, text, end):
+    return [*whole_text_tokenizer(name).encode(text or "", add_special_tokens=False).ids, end]
 
 
 @pytest.mark.parametrize("name", FILES)
