@@ -100,7 +100,8 @@ def group_period_mean(
     is the number of facts with a non-null measure. Groups and months with no
     non-null value give no row.
     """
-    sums = measure_sums(facts, dim_time, dim_group, [measure], by)
+    measured = facts.where(F.col(measure).isNotNull())
+    sums = measure_sums(measured, dim_time, dim_group, [measure], by)
     return sums.where(F.col(f"{measure}__n") > 0).select(
         *by,
         MONTH,
