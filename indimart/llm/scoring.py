@@ -32,6 +32,8 @@ CLASSES = 32
 #: Hashed values of each of the three kinds of features.
 FEATURES = 8192
 SLICES = 64
+#: Tokens predicted at a time, so that the arrays of a step stay in the processor's cache.
+BLOCK = 4096
 
 
 def word_id(word: bytes) -> int:
@@ -130,29 +132,42 @@ class LanguageModel:
         return at, np.stack([(x >> shift).astype(np.uint16) for x in (last, pair, skipped)])
 
     def class_chances(self, features: np.ndarray) -> np.ndarray:
-        scores = self.bias + self.weights[0][features[0]]
-        scores += self.weights[1][features[1]]
-        scores += self.weights[2][features[2]]
-        scores -= scores.max(axis=1, keepdims=True)
+        scores = self.weights[0].take(features[0], axis=0)
+        scores += self.weights[1].take(features[1], axis=0)
+        scores += self.weights[2].take(features[2], axis=0)
+        scores += self.bias
+        np.clip(scores, -80, 80, out=scores)  # the range in which single precision holds the sum
         np.exp(scores, out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
+        scores /= (scores @ np.ones(CLASSES, np.float32))[:, None]
         return scores
 
+    def class_scores(self, tokens: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Log10 chance of each token's class."""
+        classes, found = self.class_of(tokens), np.empty(len(tokens))
+        for start in range(0, len(tokens), BLOCK):
+            part = slice(start, start + BLOCK)
+            chances = self.class_chances(features[:, part])
+            found[part] = chances[np.arange(len(chances)), classes[part]]
+        return np.log10(found)
+
     def class_of(self, ids: np.ndarray) -> np.ndarray:
         return np.where(ids >= 0, self.classes[np.maximum(ids, 0)] if len(self.words) else 0, CLASSES - 1)
 
     def step(self, ids: np.ndarray, sizes: np.ndarray, squares: np.ndarray, rate: float) -> None:
-        """One gradient step on a few texts, scaled by the squares of earlier gradients."""
-        at, features = self.examples(ids, sizes)
-        slope = self.class_chances(features)
-        slope[np.arange(len(at)), self.class_of(ids[at])] -= 1
-        for weights, square, feature in zip(self.weights, squares, features, strict=True):
-            order = np.argsort(feature, kind="stable")
-            sorted_ = feature[order]
-            starts = np.flatnonzero(np.r_[True, sorted_[1:] != sorted_[:-1]])
-            rows, change = sorted_[starts], np.add.reduceat(slope[order], starts, axis=0)
-            square[rows] += change**2
-            weights[rows] -= rate * change / np.sqrt(square[rows] + 1)
+        """Gradient steps on a few texts, scaled by the squares of earlier gradients."""
+        at, all_features = self.examples(ids, sizes)
+        classes = self.class_of(ids[at])
+        for start in range(0, len(at), BLOCK):
+            features = all_features[:, start : start + BLOCK]
+            slope = self.class_chances(features)
+            slope[np.arange(len(slope)), classes[start : start + BLOCK]] -= 1
+            for weights, square, feature in zip(self.weights, squares, features, strict=True):
+                order = np.argsort(feature, kind="stable")
+                sorted_ = feature[order]
+                starts = np.flatnonzero(np.r_[True, sorted_[1:] != sorted_[:-1]])
+                rows, change = sorted_[starts], np.add.reduceat(slope.take(order, axis=0), starts, axis=0)
+                square[rows] += change**2
+                weights[rows] -= rate * change / np.sqrt(square[rows] + 1)
 
 
 def _train_round(texts: DataFrame, model: LanguageModel, rate: float) -> None:
@@ -224,7 +239,7 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, id: str = "d
         for found, sizes in _parts(as_bytes(texts), ids, model.end()):
             at, features = model.examples(found, sizes)
             tokens = found[at]
-            chances = np.log10(model.class_chances(features)[np.arange(len(at)), model.class_of(tokens)], dtype=np.float64)
+            chances = model.class_scores(tokens, features)
             known = tokens >= 0
             base = np.zeros(len(at))
             base[known] = log_counts[tokens[known]]
