@@ -1,99 +1,55 @@
 """Gap-free numbering of rows in the order of a unique key, at any scale.
 
 A window ``row_number() OVER (ORDER BY ...)`` without a partition moves every
-row into one task. Here the key range is cut into buckets at boundaries taken
-from a bounded random sample; each row's bucket is a pure function of its key
-and the fixed boundaries, rows are numbered inside their bucket, and each
-bucket's start comes from the running total of the bucket sizes (one row per
-bucket). The result does not depend on partitioning, and a recomputed task
-assigns the same numbers, so lost executors cannot shift them.
+row into one task. Here the rows are partitioned by ranges of the key and
+sorted, and each is stored with its partition and its place there. A running
+total of the partition sizes (one row per partition) gives each partition's
+first number. As the places are stored, a task that runs again after an
+executor is lost can't shift them.
 """
 
 from __future__ import annotations
 
-import datetime
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Target number of rows numbered by one task.
-ROWS_PER_BUCKET = 2_000_000
-# Sampled keys per bucket when choosing boundaries.
-SAMPLE_PER_BUCKET = 64
-_SEED = 20190101
+from indimart.storage import save
 
-
-def _literal(value, dtype: T.DataType) -> Column:
-    """A literal of the key column's own type; dates and times go through
-    their ISO text so no time-zone conversion applies."""
-    if isinstance(value, (datetime.date, datetime.datetime)):
-        return F.lit(value.isoformat(sep=" ") if isinstance(value, datetime.datetime) else value.isoformat()).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _less(keys: Sequence[str], types: Sequence[T.DataType], bound: tuple) -> Column:
-    """Lexicographic ``key < bound`` over non-null key columns."""
-    cond = None
-    for i in range(len(keys) - 1, -1, -1):
-        lit = _literal(bound[i], types[i])
-        lt = F.col(keys[i]) < lit
-        cond = lt if cond is None else lt | ((F.col(keys[i]) == lit) & cond)
-    return cond
-
-
-def _bucket_of(keys, types, bounds: list[tuple], lo: int, hi: int) -> Column:
-    """Index of the bucket holding the key, by binary search over boundaries."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(
-        _less(keys, types, bounds[mid - 1]), _bucket_of(keys, types, bounds, lo, mid - 1)
-    ).otherwise(_bucket_of(keys, types, bounds, mid, hi))
+# ``monotonically_increasing_id`` holds the place in the partition in its low bits.
+_PLACE_BITS = 33
 
 
 def number_rows(
     df: DataFrame,
     order_by: Sequence[str],
     name: str = "seq",
-    start: Column | int = 1,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    row_bound: int | None = None,
+    start: int = 1,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in ``order_by`` order.
 
-    ``order_by`` must be a unique, non-null key of ``df``. ``start`` may be a
-    column of a one-row frame's value (e.g. ``max(id) + 1``) given as a
-    literal. Runs a count -- unless ``row_bound``, a known upper bound on the
-    number of rows, is given -- and, above one bucket, a bounded sample job;
-    callers should pass a stored or cached frame when its lineage is
-    expensive.
+    ``order_by`` must be a unique, non-null key of ``df``. The numbers don't
+    depend on how ``df`` is partitioned, nor on ``partitions``, the number of key
+    ranges, which Spark chooses by default. ``df`` is evaluated twice, once to
+    sample the ranges; store it first when that is expensive.
     """
-    keys = list(order_by)
-    total = row_bound if row_bound is not None else df.count()
-    buckets = max(1, math.ceil(total / rows_per_bucket))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    if buckets == 1:
-        # At most ``rows_per_bucket`` rows (just counted): one task numbers them.
-        w1 = Window.orderBy(*keys)
-        return df.withColumn(name, (F.row_number().over(w1) - 1 + start_col).cast("long"))
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(total, 1))
-    sample = sorted(tuple(r) for r in df.select(*keys).sample(fraction=fraction, seed=_SEED).collect())
-    step = len(sample) / buckets
-    bounds = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)})
-    types = [df.schema[k].dataType for k in keys]
-    tagged = df.withColumn("_bucket", _bucket_of(keys, types, bounds, 0, len(bounds)))
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per bucket, so this window's single partition stays tiny.
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
+    ranges = df.repartitionByRange(*([partitions] if partitions else []), *order_by)
+    row = F.monotonically_increasing_id()
+    placed = save(
+        ranges.sortWithinPartitions(*order_by).select(
+            "*",
+            F.shiftright(row, _PLACE_BITS).alias("_range"),
+            row.bitwiseAND((1 << _PLACE_BITS) - 1).alias("_place"),
+        ),
+        "numbered",
     )
-    w = Window.partitionBy("_bucket").orderBy(*keys)
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_size"))
+    # One row per range, so this window's single partition stays small.
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
     return (
-        tagged.join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_offset") + F.row_number().over(w) - 1 + start_col).cast("long"))
-        .drop("_bucket", "_offset")
+        placed.join(F.broadcast(sizes.select("_range", before.alias("_before"))), "_range")
+        .withColumn(name, F.col("_before") + F.col("_place") + start)
+        .drop("_range", "_place", "_before")
     )

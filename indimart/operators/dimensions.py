@@ -168,12 +168,12 @@ def resolve_keys(
     )
 
 
-def surrogate_keys(resolved: DataFrame, last_id: int, row_bound: int | None = None) -> DataFrame:
+def surrogate_keys(resolved: DataFrame, last_id: int) -> DataFrame:
     """Number resolved rows in arrival order (file arrival rank, year, month,
     group name by code point) and give each ``id_fato`` = ``last_id`` (the
     largest existing id) plus that number. Independent of how the data is
-    split. ``row_bound`` is a known upper bound on the number of rows."""
-    numbered = number_rows(resolved, ARRIVAL_KEYS, "seq", row_bound=row_bound)
+    split."""
+    numbered = number_rows(resolved, ARRIVAL_KEYS, "seq")
     return numbered.withColumn("id_fato", F.col("seq") + F.lit(last_id))
 
 

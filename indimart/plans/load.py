@@ -153,11 +153,8 @@ def plan_load(
         dims.service_key_map(loaded_files, service_after),
         dims.group_key_map(group_after),
     )
-    facts = stage(
-        dims.surrogate_keys(resolved, marks["max_id_fato"], row_bound=loadable.count()).select(
-            *FACT_COLUMNS, "file_id", "ano", "mes", "grupo_economico"
-        ),
-        f"{stage_dir}/facts",
+    facts = dims.surrogate_keys(resolved, marks["max_id_fato"]).select(
+        *FACT_COLUMNS, "file_id", "ano", "mes", "grupo_economico"
     )
     return LoadPlan(
         statuses=statuses,

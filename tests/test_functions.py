@@ -68,36 +68,35 @@ def test_to_fixed_point(spark, value, dtype, expected):
 @settings(max_examples=15, deadline=None)
 @given(
     keys=st.lists(st.tuples(st.integers(0, 50), st.text(max_size=3)), min_size=0, max_size=60, unique=True),
-    per_bucket=st.integers(1, 20),
+    ranges=st.integers(1, 20),
     parts=st.integers(1, 5),
 )
-def test_number_rows_is_dense_ordered_and_partition_free(spark, keys, per_bucket, parts):
+def test_number_rows_is_dense_ordered_and_partition_free(spark, keys, ranges, parts):
     df = spark.createDataFrame(keys, "a int, b string").repartition(parts)
-    got = number_rows(df, ["a", "b"], "seq", start=10, rows_per_bucket=per_bucket)
+    got = number_rows(df, ["a", "b"], "seq", start=10, partitions=ranges)
     pairs = sorted((r.seq, (r.a, r.b)) for r in got.collect())
     assert [s for s, _ in pairs] == list(range(10, 10 + len(keys)))
     assert [k for _, k in pairs] == sorted(keys, key=lambda k: (k[0], k[1].encode("utf-8")))
 
 
-def test_number_rows_with_time_keys_over_buckets(spark):
+def test_number_rows_with_time_keys_over_ranges(spark):
     import datetime
 
     base = datetime.datetime(2019, 1, 1, 23, 30)
     rows = [(base + datetime.timedelta(hours=7 * i), i % 3) for i in range(40)]
     df = spark.createDataFrame(rows, "t timestamp_ntz, k int").repartition(4)
-    got = number_rows(df, ["t", "k"], "seq", rows_per_bucket=6).orderBy("seq").collect()
+    got = number_rows(df, ["t", "k"], "seq", partitions=7).orderBy("seq").collect()
     assert [r.seq for r in got] == list(range(1, 41))
     assert [(r.t, r.k) for r in got] == sorted(rows)
 
 
-def test_number_rows_with_a_row_bound_matches_counted(spark):
+def test_number_rows_is_the_same_for_any_number_of_ranges(spark):
     df = spark.createDataFrame([(i, str(i % 7)) for i in range(50)], "a int, b string").repartition(3)
-    counted = {(r.a, r.b): r.seq for r in number_rows(df, ["b", "a"], "seq", rows_per_bucket=8).collect()}
-    bounded = {
-        (r.a, r.b): r.seq
-        for r in number_rows(df, ["b", "a"], "seq", rows_per_bucket=8, row_bound=200).collect()
-    }
-    assert counted == bounded
+    few, many, default = (
+        {(r.a, r.b): r.seq for r in number_rows(df, ["b", "a"], "seq", partitions=n).collect()}
+        for n in (2, 1000, None)
+    )
+    assert few == many == default
 
 
 def test_a_final_line_break_is_part_of_the_cell(spark):
