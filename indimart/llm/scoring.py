@@ -4,7 +4,11 @@ Tokens are runs of non-white-space in ASCII lower case and an end mark. The soft
 is factored: classes of words of similar frequency are predicted from hashed
 features of the two tokens before (the last one, the pair, and the one skipped to),
 and a word within its class by its frequency. Words too rare for the bounded word
-table share the last class, as does the event of a word never seen in training.
+table share the last class.
+
+The chance of words never seen in training is that of words seen once (Good-Turing),
+shared among as many words as the words seen once and twice let expect (Chao). Both
+come from the counts of all words, whatever the size of the table.
 
 Word counts are exact for any vocabulary: the most frequent words travel to every
 task in a table of bounded size, and the counts of the others are joined in. The
@@ -88,9 +92,11 @@ class LanguageModel:
     #: Tokens and different words in training.
     n_tokens: int
     n_words: int
-    #: Training tokens of words outside the table, and how many of them occur once.
+    #: Training tokens of words outside the table.
     n_rare: int
+    #: How many of all words occur once and twice.
     n_once: int
+    n_twice: int = 0
     classes: np.ndarray = field(init=False)
     inside: np.ndarray = field(init=False)
     bias: np.ndarray = field(init=False)
@@ -107,6 +113,16 @@ class LanguageModel:
         self.bias = np.log((mass + 1) / (mass.sum() + CLASSES)).astype(np.float32)
         self.weights = np.zeros((3, FEATURES, CLASSES), np.float32)
 
+    def unseen_share(self) -> float:
+        """Chance that a token is a word never seen in training."""
+        return (self.n_once + 1) / (self.n_tokens + 2)
+
+    def unseen_chance(self) -> float:
+        """Chance of one word never seen, at most that of a word seen once."""
+        share = self.unseen_share()
+        words = max(1.0, self.n_once * (self.n_once - 1) / (2 * (self.n_twice + 1)))
+        return min(share / words, (1 - share) / max(1, self.n_tokens))
+
     def memo(self) -> Memo:
         words = self.words.tolist()
 
@@ -215,7 +231,7 @@ def train(
     rare = n < least
     model = LanguageModel(
         table["word"].to_numpy(), table["n"].to_numpy(), int((n * words).sum()), int(words.sum()),
-        int((n * words)[rare].sum()), int(words[rare & (n == 1)].sum()),
+        int((n * words)[rare].sum()), int(words[n == 1].sum()), int(words[n == 2].sum()),
     )
     share = F.pmod(F.xxhash64("text"), F.lit(rounds))
     for i in range(rounds):
@@ -230,12 +246,12 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, id: str = "d
     under the model and ``base_score`` under add-one smoothed word frequencies. A
     null or empty text has the end mark alone. Repeated rows each get a row.
     """
-    kind = "struct<tokens: bigint, known: bigint, base: double, score: double, rare: array<bigint>>"
+    kind = "struct<tokens: bigint, known: bigint, base: double, score: double, rare: array<struct<word: bigint, class: double>>>"
 
     @F.arrow_udf(kind)
     def parts(texts: pa.Array) -> pa.Array:
         ids, columns, rare, ends = model.memo(), [[], [], [], []], [], [np.zeros(1, np.int64)]
-        log_counts = np.log10(model.counts + 1.0)
+        log_counts, seen, rare_classes = np.log10(model.counts + 1.0), np.log10(1 - model.unseen_share()), []
         for found, sizes in _parts(as_bytes(texts), ids, model.end()):
             at, features = model.examples(found, sizes)
             tokens = found[at]
@@ -243,7 +259,9 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, id: str = "d
             known = tokens >= 0
             base = np.zeros(len(at))
             base[known] = log_counts[tokens[known]]
-            chances[known] += model.inside[tokens[known]]
+            chances[known] += model.inside[tokens[known]] + seen
+            rare_classes.append(chances[~known])
+            chances[~known] = 0  # added once their counts are joined in
             starts = np.cumsum(sizes) - sizes
             for column, x in zip(columns, (sizes, *(np.add.reduceat(x, starts) for x in (known.astype(np.int64), base, chances))), strict=True):
                 column.append(x)
@@ -251,7 +269,10 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, id: str = "d
             ends.append(ends[-1][-1] + np.cumsum(sizes - columns[1][-1]))
         lists = pa.ListArray.from_arrays(
             pa.array(np.concatenate(ends), pa.int32()),
-            pa.array(np.concatenate([*rare, np.empty(0, np.int64)])),
+            pa.StructArray.from_arrays(
+                [pa.array(np.concatenate([*rare, np.empty(0, np.int64)])), pa.array(np.concatenate([*rare_classes, np.empty(0)]))],
+                ["word", "class"],
+            ),
         )
         kinds = [np.int64, np.int64, np.float64, np.float64]
         arrays = [pa.array(np.concatenate(x or [np.empty(0)]).astype(k)) for x, k in zip(columns, kinds, strict=True)]
@@ -259,16 +280,15 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, id: str = "d
 
     rows = docs.select(F.col(id).alias("id"), parts(F.coalesce(text, F.lit(""))).alias("found"))
     rows = save(rows.select("id", F.monotonically_increasing_id().alias("row"), "found.*"), "scored-parts")
-    unseen_share = (model.n_once + 1) / (model.n_rare + 2)
-    seen_once = F.log10(F.lit((1 - unseen_share) / max(1, model.n_rare)))
+    seen_once = F.log10(F.lit((1 - model.unseen_share()) / max(1, model.n_rare)))
     rare = (
-        rows.select("row", F.explode("rare").alias("word"))
+        rows.select("row", F.inline("rare"))
         .join(counts, "word", "left")
         .groupBy("row")
         .agg(
             F.count("n").alias("more_known"),
             F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"),
-            F.sum(F.coalesce(F.log10("n") + seen_once, F.log10(F.lit(unseen_share)))).alias("more_score"),
+            F.sum(F.coalesce(F.log10("n") + seen_once + F.col("class"), F.log10(F.lit(model.unseen_chance())))).alias("more_score"),
         )
     )
     more = lambda name: F.coalesce(name, F.lit(0))

@@ -76,6 +76,23 @@ def test_scores_of_texts(spark):
     assert scoring.score(docs, empty, words).count() == len(texts)
 
 
+def test_scores_hardly_depend_on_the_table_size(spark):
+    # Made-up words: some frequent, many seen once or twice, and gibberish that training never sees.
+    rng = random.Random(8)
+    rare = [f"r{i}" for i in range(4000)] + [f"s{i}" for i in range(1000)] * 2
+    rng.shuffle(rare)
+    texts = [" ".join([*rng.choices([f"w{i}" for i in range(50)], k=40), *rare[i : i + 10]]) for i in range(0, 6000, 10)]
+    train = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = [texts[0], " ".join(rare[:50]), " ".join(f"zz{i}" for i in range(50))]
+    docs = spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string")
+    found = []
+    for table_size in (100_000, 100):
+        rows = scoring.score(docs, *scoring.train(train, table_size=table_size)).collect()
+        found.append([r.score / r.n_tokens for r in sorted(rows, key=lambda r: r.doc_id)])
+        assert found[-1][0] > found[-1][1] > found[-1][2]
+    assert np.allclose(*found, atol=0.15), found
+
+
 def test_class_and_word_chances_sum_to_one():
     model = scoring.LanguageModel(np.arange(-9, -1), np.array([9, 8, 7, 6, 5, 4, 3, 2]), 50, 12, 6, 2)
     inside = np.bincount(model.classes, 10**model.inside, scoring.CLASSES)
