@@ -2,7 +2,11 @@
 
 Trust spreads from hosts with allowed pages along links; distrust spreads from
 hosts with blocked pages against the direction of links, to the hosts that point
-at them. Both are personalised PageRanks over the graph of hosts.
+at them. Both are damped random walks over the graph of hosts, seen from the host
+that is judged: its distrust is the chance that a walk from it along links ends on
+a blocked page, its trust the chance that a walk back along links ends on an
+allowed one. So a host's distrust depends on where its own links lead, not on how
+many others link there too.
 """
 
 from __future__ import annotations
@@ -52,14 +56,17 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 def propagate(seeds: DataFrame, links: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
     """Trust and distrust of every host that either reaches.
 
-    ``seeds`` has ``host``, ``trust`` and ``distrust``. A host's score is its seed
-    plus the damped scores of its neighbours, each shared out over its links.
+    ``seeds`` has ``host``, ``trust`` and ``distrust``, the shares of its pages with
+    a verdict of their own. The rest of its pages take the damped mean score of the
+    host's neighbours, weighted by links. All scores are between 0 and 1.
     """
     ahead = links.select(F.lit("trust").alias("kind"), "source", "target", "n")
     back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "n")
     edges = ahead.union(back)
-    out = edges.groupBy("kind", "source").agg(F.sum("n").alias("total"))
-    edges = edges.join(out, ["kind", "source"]).select("kind", "source", "target", (F.col("n") / F.col("total")).alias("share"))
+    totals = edges.groupBy("kind", "target").agg(F.sum("n").alias("total"))
+    open_ = seeds.select(F.col("host").alias("target"), (1 - F.col("trust") - F.col("distrust")).alias("open"))
+    totals = totals.join(open_, "target", "left").select("kind", "target", (F.coalesce("open", F.lit(1.0)) / F.col("total")).alias("weight"))
+    edges = edges.join(totals, ["kind", "target"]).select("kind", "source", "target", (F.col("n") * F.col("weight")).alias("share"))
     edges = save(edges, "host-links")
     kinds = [seeds.select(F.lit(kind).alias("kind"), "host", F.col(kind).alias("score")) for kind in ("trust", "distrust")]
     start = save(reduce(DataFrame.union, kinds).filter("score > 0"), "host-seeds")

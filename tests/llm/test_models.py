@@ -137,3 +137,14 @@ def test_urls_are_judged_by_rules_then_links(spark):
         (7, "", "", None, "allow"), (8, "", "", None, "allow"), (8, "", "", None, "allow"), (0, "com", "/", "com/", "allow"),
     ], key=repr)
     assert url_filter.judge(pages.limit(0), RULES).count() == 0
+
+
+def test_all_linkers_to_a_blocked_host_are_blocked(spark):
+    # Made-up hosts: a hundred link to the blocked one only, one mostly to others.
+    link = '<a href="https://{}/">x</a>'
+    rows = [(i, f"http://farm{i}.net/", link.format("evil.org")) for i in range(100)]
+    rows += [(100, "http://evil.org/", ""), (101, "http://list.net/", "".join(link.format(f"h{i}.net") for i in range(9)) + link.format("evil.org"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = url_filter.judge(pages, RULES).collect()
+    assert {r.page_id for r in found if r.verdict == "allow"} == {101}
+    assert all(0 <= r.distrust <= 1 for r in found)
