@@ -2,9 +2,11 @@
 
 Pieces of the same length are interchangeable, so the packing is planned on the
 number of pieces of each length, which has at most ``capacity`` entries whatever
-the size of the corpus. Best-fit decreasing gives a first plan. While it uses more
-sequences than the token count needs, bin completion takes its emptiest sequences
-and looks for a packing of their pieces into one sequence less: it fills a
+the size of the corpus. Best-fit decreasing gives a first plan; if it uses more
+sequences than needed, so does filling each sequence as tightly as possible, and the
+better one is taken. While that uses more sequences than needed, bin completion takes a pool of its sequences
+and looks for a packing of their pieces into fewer, which then replaces all repeats
+of that pool in the plan; where it finds none, it goes on to other pools. It fills a
 sequence around the longest piece left, tries only fillings that no other filling
 dominates, and turns back once the wasted room exceeds what one sequence less
 allows. Every piece then finds its place from its length and its rank among the
@@ -13,6 +15,7 @@ pieces of that length.
 
 from __future__ import annotations
 
+import random
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
@@ -58,6 +61,42 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     return [group for room in sorted(groups) for group in groups[room]]
 
 
+def tightest_fit(counts: dict[int, int], capacity: int) -> Plan:
+    """Fill sequence after sequence around the longest piece left, wasting as little of each as possible.
+
+    A filling is repeated as long as there are pieces for it.
+    """
+    left, plan = dict(sorted(counts.items(), reverse=True)), []
+    while left:
+        longest = next(iter(left))
+        room = capacity - longest
+        # Bit i of a set of sums says whether some of the pieces looked at so far add up to i.
+        sums, steps = 1, []
+        for length, n in left.items():
+            if sums >> room & 1:
+                break
+            most = min(n - (length == longest), room // length)
+            if most > 0:
+                steps.append((length, most, sums))
+                for _ in range(most):
+                    more = sums | sums << length & (2 << room) - 1
+                    if more == sums:
+                        break
+                    sums = more
+        total, held = sums.bit_length() - 1, Counter([longest])
+        for length, _, before in reversed(steps):
+            while not before >> total & 1:
+                held[length] += 1
+                total -= length
+        times = min(left[length] // n for length, n in held.items())
+        plan.append((times, tuple(sorted(held.items(), reverse=True))))
+        for length, n in held.items():
+            left[length] -= times * n
+            if not left[length]:
+                del left[length]
+    return plan
+
+
 def _dominated(filling: tuple[int, ...], room: int, others: Counter) -> bool:
     """Whether a piece left out could replace pieces of the filling that are no longer in sum."""
     one = many = 0
@@ -114,27 +153,65 @@ def complete_bins(
     return search(Counter(lengths), spare) if spare >= 0 else None
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, pool: int = 12, steps: int = 20_000) -> Plan:
+def _pools(plan: Plan, size: int, tries: int) -> Iterator[list[tuple[int, int]]]:
+    """Places in ``plan`` and numbers of sequences to repack together, about ``size`` in all.
+
+    First the emptiest sequences, then mixes of different kinds in the proportions in
+    which the plan holds them: of all kinds, if they are few, and of changing choices.
+    """
+    emptiest, taken = [], 0
+    for i, (times, _) in enumerate(plan):
+        if taken < size:
+            emptiest.append((i, min(times, size - taken)))
+            taken += emptiest[-1][1]
+    yield emptiest
+    rng = random.Random(len(plan))
+    for n in range(tries):
+        most = min(len(plan), size if n == 0 else rng.randint(2, size))
+        near = plan if n % 2 else plan[: 4 * size]
+        kinds = sorted(rng.sample(range(len(near)), min(most, len(near))))
+        total = sum(plan[i][0] for i in kinds)
+        yield [(i, min(plan[i][0], max(1, plan[i][0] * size // total))) for i in kinds]
+
+
+def _repacked(plan: Plan, pool: list[tuple[int, int]], capacity: int, steps: int) -> Plan | None:
+    """``plan`` with a better packing of the pool in place of all its repeats; None if none is found."""
+    lengths = [x for i, use in pool for x, n in plan[i][1] for _ in range(n * use)]
+    taken, least = sum(use for _, use in pool), -(-sum(lengths) // capacity)
+    for bins in dict.fromkeys((least, taken - 1)):
+        if least <= bins < taken and (better := complete_bins(lengths, bins, capacity, steps)) is not None:
+            repeats, used = min(plan[i][0] // use for i, use in pool), dict(pool)
+            kinds = Counter()
+            for i, (times, held) in enumerate(plan):
+                kinds[held] += times - repeats * used.get(i, 0)
+            for filling in better:
+                kinds[tuple(sorted(Counter(filling).items(), reverse=True))] += repeats
+            return [(times, held) for held, times in kinds.items() if times]
+    return None
+
+
+def plan_sequences(
+    counts: dict[int, int], capacity: int, pool: int = 12, steps: int = 20_000, tries: int = 40
+) -> Plan:
     """A packing of ``counts`` pieces by length into as few sequences as found.
 
-    ``pool`` is how many of the emptiest sequences bin completion repacks at a
-    time, ``steps`` how far it searches; both bound effort, not data.
+    ``pool`` is how many sequences bin completion repacks at a time, ``steps`` how
+    far it searches, and ``tries`` how many further pools it looks at after the last
+    gain; all bound effort, not data.
     """
+    size = lambda plan: sum(times for times, _ in plan)
     plan = best_fit(counts, capacity)
     needed = -(-sum(length * n for length, n in counts.items()) // capacity)
-    while sum(times for times, _ in plan) > needed:
+    needed = max(needed, sum(n for length, n in counts.items() if 2 * length > capacity))
+    if size(plan) > needed:
+        plan = min(plan, tightest_fit(counts, capacity), key=size)
+    while size(plan) > needed:
         plan.sort(key=lambda group: sum(x * n for x, n in group[1]))
-        lengths, taken, rest = [], 0, []
-        for times, held in plan:
-            use = min(times, pool - taken)
-            taken += use
-            lengths += [x for x, n in held for _ in range(n * use)]
-            if times > use:
-                rest.append((times - use, held))
-        better = complete_bins(lengths, taken - 1, capacity, steps)
+        found = (_repacked(plan, chosen, capacity, steps) for chosen in _pools(plan, pool, tries))
+        better = next((x for x in found if x is not None), None)
         if better is None:
             break
-        plan = rest + [(1, tuple(sorted(Counter(x).items(), reverse=True))) for x in better]
+        plan = better
     return plan
 
 

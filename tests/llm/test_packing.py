@@ -80,6 +80,14 @@ def test_bin_completion_beats_best_fit():
     assert complete_bins([60, 60, 50], 2, 100, 1000) is None
 
 
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_groups_of_equal_lengths_are_packed_tightly(copies):
+    counts = {2058: 12 * copies, 1044: 12 * copies, 1034: 12 * copies, 1004: 24 * copies}
+    planned = plan_sequences(counts, 4096)
+    check_plan(planned, counts, 4096)
+    assert sum(n for n, _ in planned) == 18 * copies
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     definition = read_definition(path_of(FILES[0]))
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS)] + [(None, "x", "clash"), (3, "x", "clash")]
