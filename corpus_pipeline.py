@@ -22,8 +22,14 @@ from indimart.storage import read_table, save
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a text or without letters."""
-    found = language.identify(language.train(docs))("text")
+    """Drop documents whose language can't be told: those without a text or without letters.
+
+    Where no document has a language to learn from, the others are all kept.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.filter(F.rlike("text", F.lit(r"\p{L}")))
+    found = language.identify(model)("text")
     return docs.filter(found["language"] != language.UNKNOWN)
 
 

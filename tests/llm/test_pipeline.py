@@ -29,3 +29,10 @@ def test_stages_take_effect(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, empty, str(tmp_path)) if "text" in empty.columns else empty
     assert empty.count() == 0
+
+
+def test_documents_without_any_language_are_kept(spark, tmp_path):
+    rows = [(1, "plain words"), (2, "Été"), (3, None), (4, ""), (5, "12 34 !!")]
+    docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
