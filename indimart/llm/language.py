@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -72,13 +73,16 @@ def train(
 ) -> LanguageModel:
     """Learn a model from texts with a language.
 
-    At most about ``max_docs`` texts are used, chosen by a hash of the text; the
-    most frequent ``max_words`` words and ``max_parts`` character runs are kept, so
-    the model's size has a bound. Rows without a text or a language are ignored.
+    Of each language, at most about ``max_docs`` texts are used, chosen by a hash of
+    the text, and its most frequent ``max_words`` words and ``max_parts`` character
+    runs are kept. So the model's size has a bound for each language, and a common
+    language takes nothing from a rare one. Rows without a text or a language are
+    ignored.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    share = max_docs / max(1, labelled.count())
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < int(1_000_003 * min(1.0, share)) + 1
+    share = labelled.groupBy("language").agg((max_docs / F.count("*")).alias("share"))
+    labelled = labelled.join(F.broadcast(share), "language")
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= F.col("share") * 1_000_003
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
     words = labelled.filter(chosen).select("language", word.alias("item"))
     words = save(words.groupBy("language", "item").agg(F.count("*").alias("n")), "language-words")
@@ -107,9 +111,11 @@ def train(
 
 
 def _frequencies(counts: DataFrame, most: int) -> pa.Table:
-    """Counts by language of the ``most`` most frequent items."""
-    top = counts.groupBy("item").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "item")
-    return counts.join(F.broadcast(top.limit(most).select("item")), "item").toArrow()
+    """Counts in all languages of the ``most`` most frequent items of each."""
+    counts = save(counts, "language-counts")
+    languages = [r["language"] for r in counts.select("language").distinct().collect()]
+    top = [counts.filter(F.col("language") == x).orderBy(F.desc("n"), "item").limit(most).select("item") for x in languages]
+    return counts.join(reduce(DataFrame.union, top), "item", "left_semi").toArrow() if top else counts.toArrow()
 
 
 def identify(model: LanguageModel):

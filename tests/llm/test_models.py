@@ -26,6 +26,16 @@ def test_language_of_held_out_texts(spark):
     assert {r[0].language for r in test.select(nothing("text")).collect()} == {"und"}
 
 
+def test_rare_language_keeps_its_texts_and_words(spark):
+    # Two invented languages, one with a hundred times the texts of the other.
+    rng, stems = random.Random(3), ["ba", "lo", "mi", "ru", "ta", "ke"]
+    rows = [(sample(rng, stems, 20), "aa") for _ in range(1000)] + [("schenk ortsch", "bb")] * 10
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), max_docs=10, max_words=5, max_parts=50)
+    assert model.languages == ["aa", "bb"] and {"schenk", "ortsch"} <= set(model.words)
+    test = spark.createDataFrame([("ortsch",), ("balo",)], "text string")
+    assert [r[0].language for r in test.select(language.identify(model)("text")).collect()] == ["bb", "aa"]
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Invented words; "zug" marks a made-up insult in several forms.
     rng, stems = random.Random(4), ["ba", "lo", "mi", "ru", "ten", "ka"]
