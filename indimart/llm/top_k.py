@@ -114,9 +114,11 @@ def nearest(
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal scores go to the
     smaller id. Vectors that are null or empty or hold a null or non-finite
     component, and rows without an id, take no part. Only vectors of equal length
-    are compared. Of rows that repeat an id, one takes part.
+    are compared. Of rows that repeat an id, the one
+    with the smallest components takes part, compared from the first on.
     """
-    table = quantized(vectors, id, vector, scale).dropna(subset=["id"]).dropDuplicates(["id"])
+    table = quantized(vectors, id, vector, scale).dropna(subset=["id"])
+    table = table.groupBy("id").agg(F.min("values").alias("values"))
     table = save(table.withColumn("size", F.size("values")), "vectors")
     sizes = [(r["size"], r["n"]) for r in table.groupBy("size").agg(F.count("*").alias("n")).collect()]
     pivots = {

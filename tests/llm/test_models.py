@@ -126,6 +126,13 @@ def test_nearest_matches_brute_force(spark):
     assert top_k.nearest(frame.limit(0), "vec_id % 7 = 0").count() == 0
 
 
+def test_repeated_ids_give_the_same_vector_in_any_order(spark):
+    rows = [(0, [1.0, 1.0]), *((1, [float(i), 2.0]) for i in (3, 1, 2))]
+    for order in (rows, rows[::-1]):
+        frame = spark.createDataFrame(order, "vec_id long, embedding array<double>").coalesce(1)
+        assert [tuple(r) for r in top_k.nearest(frame, "vec_id = 0").collect()] == [(0, 1, 1, 3 * 64 * 64)]
+
+
 RULES = [("com", "/", "allow"), ("bad.com", "/x/", "block"), ("evil.org", "/", "block")]
 
 
