@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indimart.llm import language, scoring, top_k, toxicity, url_filter
+from indimart.llm import language, scoring, top_k, toxicity, url_filter, whitening
 from indimart.llm.decontamination import contamination
 from indimart.llm.line_dedup import drop_shared_lines
 from indimart.llm.packing import pack, token_pieces
+from indimart.llm.prefix_trie import prefix_trie, turn_sequences
 from indimart.llm.simhash import near_duplicates
 from indimart.llm.token_files import ids_crc32, read_tokens, with_starts, write_tokens
 from indimart.llm.tokens import read_definition
@@ -135,3 +136,46 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", _held_out(5, 0).alias("held_out"), language.identify(model)("text").alias("found")
     )
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def build_prefix_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shared beginning of conversations: its members, branches and the words it saves.
+
+    Conversations branch here from the first of their block of 20: each takes over up to
+    three of its first turns, as many as a checksum of the id says, in place of its own.
+    """
+    own = turn_sequences(read_table(spark, tables_dir, "conversations"))
+    block = F.col("conv_id") - F.col("conv_id") % 20
+    heads = own.filter("conv_id % 20 = 0").select(F.col("conv_id").alias("block"), F.slice("steps", 1, 3).alias("head"))
+    taken = (F.crc32(F.col("conv_id").cast("string")) % 4).cast("int")
+    head = F.coalesce(F.slice("head", F.lit(1), taken), F.slice("steps", 1, 0))
+    rest = F.slice("steps", taken + 1, F.size("steps"))
+    branched = own.withColumn("block", block).join(heads, "block", "left")
+    return prefix_trie(branched.select("conv_id", F.concat(head, rest).alias("steps")))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector and component: its whitened value, after fitting on all distinct vectors.
+
+    Vectors are taken in whole 64ths, shifted to be positive. Left out are null vectors,
+    those with null or non-finite entries or entries from 2**40 on, and those of another
+    length than most.
+    """
+    usable = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < 2.0**40))
+    x = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = read_table(spark, tables_dir, "embeddings").filter(usable).select("vec_id", x.alias("x"))
+    lengths = vectors.groupBy(F.size("x").alias("length")).count()
+    length = lengths.filter("length > 0").orderBy(F.desc("count"), "length").first()
+    vectors = vectors.filter(F.size("x") == (length["length"] if length else 0))
+    found, error = whitening.fit(vectors)
+    rows = whitening.whitened(vectors, found).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(float(share)) for share in found.explained]).cast("array<double>")
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).cast("int").alias("component"),
+        F.lit(found.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
