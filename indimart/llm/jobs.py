@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indimart.llm import language, scoring, top_k, toxicity, url_filter, whitening
+from indimart.llm import language, personal_data, scoring, top_k, toxicity, url_filter, whitening
 from indimart.llm.decontamination import contamination
 from indimart.llm.line_dedup import drop_shared_lines
 from indimart.llm.packing import pack, token_pieces
@@ -179,3 +179,18 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.get(explained, "place").alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much personal data the usual patterns find, and where all of it stands."""
+    docs = read_table(spark, tables_dir, "documents")
+    tagger = personal_data.train(*personal_data.labelled_windows(personal_data.training_windows(docs)))
+    found = docs.select("doc_id", personal_data.personal_data(tagger)("text").alias("found"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(listed("found.base").cast("binary"), 256).alias("base_sha256"),
+        listed("found.spans").alias("spans"),
+    )
