@@ -62,7 +62,7 @@ def pack_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     definition = read_definition(_tokenizer("word_bpe_49k.json", tokenizer_dir))
     docs = read_table(spark, tables_dir, "documents")
     packed = pack(token_pieces(docs, definition, end_id=1, capacity=4096), capacity=4096)
-    return packed.withColumnRenamed("crc32", "ids_crc32")
+    return packed.withColumn("length", F.col("length").cast("long")).withColumnRenamed("crc32", "ids_crc32")
 
 
 def store_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

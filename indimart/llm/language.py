@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from indimart.llm.text import Memo
 from indimart.storage import save
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Signs such as 1/2 that count as word characters but are neither letters nor digits.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 UNKNOWN = "und"
 
 
@@ -29,33 +32,55 @@ def runs(word: str, length: int) -> list[str]:
     return [marked[i : i + length] for i in range(len(marked) - length + 1)]
 
 
+class Frequencies:
+    """Log frequencies by language of items, found by their 64-bit hashes in sorted order."""
+
+    def __init__(self, items: list[str], logs: np.ndarray) -> None:
+        hashes = _hashes(items)
+        order = np.argsort(hashes)
+        self.hashes, self.logs = hashes[order], logs[order].astype(np.float32)
+
+    def of(self, items: list[str]) -> np.ndarray:
+        """A row for each of the items that are known."""
+        if not len(self.hashes):
+            return self.logs
+        wanted = _hashes(items)
+        rows = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        return self.logs[rows[self.hashes[rows] == wanted]]
+
+
+def _hashes(items: list[str]) -> np.ndarray:
+    return np.array([xxh3_64_intdigest(x) for x in items], np.uint64)
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies by language of words and of character runs."""
+    """Frequencies in each language of words and of character runs."""
 
     languages: list[str]
     longest: int
-    #: Row of ``logs`` by word, and by character run (which holds a word mark or is kept apart).
-    words: dict[str, int]
-    parts: dict[str, int]
-    logs: np.ndarray
+    words: Frequencies
+    parts: Frequencies
+
+    @cached_property
+    def memo(self) -> Memo:
+        """Scores of the words met last, as bytes; one for all batches of a task."""
+        return Memo(lambda word: self.word_scores(word).tobytes(), size=50_000)
 
     def word_scores(self, word: str) -> np.ndarray:
-        row = self.words.get(word)
-        if row is not None:
-            return self.logs[row]
-        for length in range(self.longest, 0, -1):
-            rows = [row for part in runs(word, length) if (row := self.parts.get(part)) is not None]
-            if rows:
-                return self.logs[rows].mean(axis=0)
+        if len(found := self.words.of([word])):
+            return found[0]
+        for length in range(min(self.longest, len(word) + 2), 0, -1):
+            if len(found := self.parts.of(runs(word, length))):
+                return found.mean(axis=0)
         return np.zeros(len(self.languages), np.float32)
 
-    def identify(self, text: str | None, memo: Memo) -> tuple[str, float]:
+    def identify(self, text: str | None) -> tuple[str, float]:
         """The language and its share of the mean word likelihoods."""
         words = LETTERS.findall(text.lower()) if text else ()
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        total = b"".join(map(memo.__getitem__, words))
+        total = b"".join(map(self.memo.__getitem__, words))
         mean = np.frombuffer(total, np.float32).reshape(len(words), -1).mean(axis=0, dtype=np.float64)
         shares = np.exp(mean - mean.max())
         best = int(shares.argmax())
@@ -98,16 +123,15 @@ def train(
     parts = words.select("language", "n", part.alias("item")).groupBy("language", "item")
     tables = [_frequencies(words, max_words), _frequencies(parts.agg(F.sum("n").alias("n")), max_parts)]
     languages = sorted({x for table in tables for x in table["language"].to_pylist()})
-    rows, logs = [], []
+    found = []
     for table in tables:
         items = {x: i for i, x in enumerate(dict.fromkeys(table["item"].to_pylist()))}
         counts = np.zeros((len(items), len(languages)))
         at = [items[x] for x in table["item"].to_pylist()]
         counts[at, [languages.index(x) for x in table["language"].to_pylist()]] = table["n"].to_numpy()
-        logs.append(np.log(counts + 0.5) - np.log(counts.sum(axis=0) + 0.5 * len(items) + 1))
-        rows.append(items)
-    parts = {x: i + len(rows[0]) for x, i in rows[1].items()}
-    return LanguageModel(languages, longest, rows[0], parts, np.concatenate(logs).astype(np.float32))
+        logs = np.log(counts + 0.5) - np.log(counts.sum(axis=0) + 0.5 * len(items) + 1)
+        found.append(Frequencies(list(items), logs))
+    return LanguageModel(languages, longest, *found)
 
 
 def _frequencies(counts: DataFrame, most: int) -> pa.Table:
@@ -126,8 +150,7 @@ def identify(model: LanguageModel):
 
     @F.arrow_udf("struct<language: string, score: double>")
     def of(texts: pa.Array) -> pa.Array:
-        memo = Memo(lambda word: model.word_scores(word).tobytes())
-        found = [model.identify(text, memo) for text in texts.to_pylist()]
+        found = [model.identify(text.as_py()) for text in texts]
         names, scores = zip(*found, strict=True) if found else ((), ())
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["language", "score"]

@@ -17,7 +17,7 @@ def test_language_of_held_out_texts(spark):
     rows = [(sample(rng, stems[x], rng.randrange(3, 40)), x) for x in ("aa", "bb") for _ in range(60)]
     train = spark.createDataFrame([*rows[:50], *rows[60:110], (None, "aa"), ("12", None)], "text string, lang string")
     model = language.train(train)
-    odd = [(None, "und"), ("", "und"), ("12 _ !", "und"), ("LOMI " * 20000, "aa"), ("schenkortsch", "bb")]
+    odd = [(None, "und"), ("", "und"), ("12 _ !", "und"), ("½ ①② ²", "und"), ("LOMI " * 20000, "aa"), ("schenkortsch", "bb")]
     test = spark.createDataFrame([*rows[50:60], *rows[110:], *odd], "text string, lang string")
     found = test.select("lang", language.identify(model)("text").alias("found")).collect()
     assert [r.found.language for r in found] == [r.lang for r in found]
@@ -31,7 +31,7 @@ def test_rare_language_keeps_its_texts_and_words(spark):
     rng, stems = random.Random(3), ["ba", "lo", "mi", "ru", "ta", "ke"]
     rows = [(sample(rng, stems, 20), "aa") for _ in range(1000)] + [("schenk ortsch", "bb")] * 10
     model = language.train(spark.createDataFrame(rows, "text string, lang string"), max_docs=10, max_words=5, max_parts=50)
-    assert model.languages == ["aa", "bb"] and {"schenk", "ortsch"} <= set(model.words)
+    assert model.languages == ["aa", "bb"] and len(model.words.of(["schenk", "ortsch", "other"])) == 2
     test = spark.createDataFrame([("ortsch",), ("balo",)], "text string")
     assert [r[0].language for r in test.select(language.identify(model)("text")).collect()] == ["bb", "aa"]
 
