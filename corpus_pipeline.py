@@ -8,6 +8,7 @@ documents with the same columns.
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +22,26 @@ from indimart.llm.tokens import read_definition
 from indimart.storage import read_table, save
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a text or without letters.
+def keep_known_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    wanted: Collection[str] | None = None,
+    least_score: float = 0.3,
+) -> DataFrame:
+    """Keep documents whose text is in one of the ``wanted`` languages, by default any of the table's.
 
-    Where no document has a language to learn from, the others are all kept.
+    Dropped are documents without a text or without letters, those in other languages and
+    those whose language scores below ``least_score``, which fits none. Where no document
+    has a language to learn from, all with letters are kept.
     """
     model = language.train(docs)
     if not model.languages:
         return docs.filter(F.rlike("text", F.lit(r"\p{L}")))
     found = language.identify(model)("text")
-    return docs.filter(found["language"] != language.UNKNOWN)
+    accepted = [x for x in model.languages if wanted is None or x in wanted]
+    fits = F.when(found["language"].isin(accepted), found["score"] >= least_score).otherwise(False)
+    return docs.filter(fits)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
