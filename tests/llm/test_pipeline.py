@@ -36,3 +36,14 @@ def test_documents_without_any_language_are_kept(spark, tmp_path):
     docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_documents_in_unwanted_or_unclear_languages_go(spark, tmp_path):
+    # Two invented languages; the last text is of neither.
+    rows = [(i, " ".join(("balo rumi lora" if i % 2 else "schenk ortsch üren").split() * 4), ("aa", "bb")[1 - i % 2]) for i in range(40)]
+    docs = spark.createDataFrame([*rows, (40, "ξψω", None)], "doc_id long, text string, lang string")
+    keep = corpus_pipeline.keep_known_languages
+    ids = lambda kept: sorted(r.doc_id for r in kept.collect())
+    assert ids(keep(spark, docs, str(tmp_path), wanted=["aa"], least_score=0.6)) == list(range(1, 40, 2))
+    assert ids(keep(spark, docs, str(tmp_path), least_score=0.6)) == list(range(40))
+    assert ids(keep(spark, docs, str(tmp_path))) == list(range(41))
