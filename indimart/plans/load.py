@@ -28,7 +28,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indimart.functions.joins import bounded_side
@@ -36,7 +36,7 @@ from indimart.operators import dimensions as dims
 from indimart.operators.decimals import cast_fact_decimals
 from indimart.operators.facts import check_constraints
 from indimart.plans.delivery import Delivery
-from indimart.sinks.mart import FACT_SOURCE, LOG, REJECTED, Mart
+from indimart.sinks.mart import BATCH, DELIVERED, FACT_SOURCE, LOG, REJECTED, RETIRED, Mart
 from indimart.spec import DIM_GROUP, DIM_SERVICE, DIM_TIME, FACT, FACT_COLUMNS
 from indimart.storage import new_work_dir, save
 
@@ -199,16 +199,34 @@ def _log_rows(mart: Mart, batch: int, run_id: str, plan: LoadPlan) -> DataFrame:
     )
 
 
+def retired_deliveries(mart: Mart, batch: int, delivered: DataFrame) -> DataFrame:
+    """The deliveries whose facts give way to those of ``delivered``, the loaded files of ``batch``.
+
+    A file replaces the last earlier one with the same path, whether of this batch or
+    a committed one. There is one row per file, so a path delivered many times is sorted cheaply.
+    """
+    earlier = mart.read_with_batch(DELIVERED)
+    both = earlier.unionByName(delivered.withColumn(BATCH, F.lit(batch).cast("long")))
+    following = F.lead(BATCH).over(Window.partitionBy("path").orderBy(BATCH, "arrival_rank"))
+    replaced = both.withColumn("_next", following).where(F.col("_next") == batch)
+    return replaced.select("file_id", F.col(BATCH).alias("file_batch"))
+
+
 def load_batch(
     mart: Mart,
     fixed: DataFrame,
     statuses: DataFrame,
     run_id: str,
     after_step: Callable[[str, int], None] | None = None,
+    paths: DataFrame | None = None,
 ) -> int:
-    """Plan, validate, write and commit one batch; returns its number."""
+    """Plan, validate, write and commit one batch; returns its number.
+
+    With ``paths`` (``file_id, path``) a file's facts replace those of its path's
+    previous delivery in the same commit.
+    """
     spark = mart.spark
-    batch = mart.next_batch()
+    batch = mart.claim_batch()
     plan = plan_load(mart, fixed, statuses, new_work_dir(spark, f"stage-{batch}"))
     violations = save(plan.validate(), f"violations-{batch}")
     if not violations.isEmpty():
@@ -217,17 +235,19 @@ def load_batch(
             f"{violations.inputFiles()[0].rpartition('/')[0]}; the first is {violations.first().asDict()}"
         )
     staged = plan.facts
-    mart.write_batch(
-        batch,
-        {
-            DIM_TIME: plan.new_time,
-            DIM_SERVICE: plan.new_service,
-            DIM_GROUP: plan.new_group,
-            FACT: staged,
-            FACT_SOURCE: staged,
-            REJECTED: plan.rejected,
-        },
-    )
+    tables = {
+        DIM_TIME: plan.new_time,
+        DIM_SERVICE: plan.new_service,
+        DIM_GROUP: plan.new_group,
+        FACT: staged,
+        FACT_SOURCE: staged,
+        REJECTED: plan.rejected,
+    }
+    if paths is not None:
+        loaded = statuses.where(F.col("status") == "loaded").select("file_id", F.col("arrival_rank").cast("long"))
+        delivered = save(loaded.join(paths, "file_id"), f"delivered-{batch}")
+        tables |= {RETIRED: save(retired_deliveries(mart, batch, delivered), f"retired-{batch}"), DELIVERED: delivered}
+    mart.write_batch(batch, tables)
     if after_step is not None:
         after_step("written", batch)
     mart.commit(batch, _log_rows(mart, batch, run_id, plan))
@@ -242,6 +262,7 @@ def run_all_sources(
     run_id: str | None = None,
     files_per_batch: int | None = None,
     after_step: Callable[[str, int], None] | None = None,
+    replace_republished: bool = False,
 ) -> str:
     """Load every delivered file into ``mart`` in arrival order.
 
@@ -250,6 +271,8 @@ def run_all_sources(
     is called with ("written", batch) and ("committed", batch). Files already
     committed under ``run_id`` are skipped, so calling this again with the
     same ``run_id`` after an interruption completes the run exactly once.
+    With ``replace_republished`` the facts of a loaded file replace those of the
+    file loaded before it from the same path, if that too was loaded in this way.
     Returns the run id.
     """
     spark = mart.spark
@@ -259,6 +282,7 @@ def run_all_sources(
     statuses = stage(file_statuses(delivery, fixed), f"{work}/statuses")
     done = mart.read(LOG).where(F.col("run_id") == run_id).select("file_id")
     pending = statuses.join(done, "file_id", "left_anti")
+    paths = delivery.files.select("file_id", "path") if replace_republished else None
     total = delivery.files.count()
     size = files_per_batch or max(total, 1)
     for chunk in range(math.ceil(total / size)):
@@ -266,7 +290,7 @@ def run_all_sources(
         part = pending.where(F.col("arrival_rank").between(lo, hi))
         if part.limit(1).count() == 0:
             continue
-        load_batch(mart, fixed, part, run_id, after_step)
+        load_batch(mart, fixed, part, run_id, after_step, paths)
     return run_id
 
 

@@ -9,6 +9,8 @@ not repeat it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,11 @@ from indimart.operators import facts as fact_ops
 from indimart.operators import report
 from indimart.plans import load
 from indimart.plans.delivery import Delivery
+from indimart.plans.merge import merge_members
+from indimart.sinks.catalog import publish_mart
 from indimart.sinks.mart import FACT_SOURCE, REJECTED, Mart
-from indimart.spec import DIM_GROUP, DIM_SERVICE, DIM_TIME, FACT, FACT_COLUMNS
+from indimart.sinks.views import register_variation_view
+from indimart.spec import DIM_GROUP, DIM_SERVICE, DIM_TIME, FACT, FACT_COLUMNS, REPORT_VIEW
 from indimart.storage import new_work_dir, read_table
 
 _LOADED: dict[tuple, tuple[Mart, str]] = {}
@@ -147,6 +152,36 @@ def rerun_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart.read(FACT).select(*FACT_COLUMNS)
 
 
+def first_run_report(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """The report view over catalog tables that a first load has filled, read by another session.
+
+    The star schema starts empty in ``database``, by default a new one, so ids start at
+    1 and members are named as they first arrive. The view reads the catalog's tables and
+    outlives the session that loaded them.
+    """
+    database = database or f"ida_datamart_{uuid.uuid4().hex[:12]}"
+    mart = Mart(spark, new_work_dir(spark, "mart"))
+    load.run_all_sources(mart, Delivery.load(spark, tables_dir))
+    publish_mart(mart, database)
+    view = f"`{database}`.`{REPORT_VIEW}`"
+    register_variation_view(spark, *[f"`{database}`.`{t}`" for t in (FACT, DIM_TIME, DIM_GROUP)], view)
+    return spark.newSession().table(view)
+
+
+def replace_republished_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after a load in which a re-published file replaces its path's previous facts."""
+    mart = fresh_mart(spark, tables_dir)
+    load.run_all_sources(mart, Delivery.load(spark, tables_dir), replace_republished=True)
+    return mart.read(FACT)
+
+
+def merge_group_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group member after a full load, the member it was merged into and its facts before that."""
+    mart = fresh_mart(spark, tables_dir)
+    load.run_all_sources(mart, Delivery.load(spark, tables_dir))
+    return merge_members(mart)
+
+
 class _Stop(Exception):
     """Raised to stop a load part-way through."""
 

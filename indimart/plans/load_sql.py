@@ -140,3 +140,25 @@ SURROGATE_KEYS_SQL = _W + "SELECT file_id, ano, mes, grupo_economico, seq, id_fa
 GROUP_NAME_VARIANTS_SQL = _W + """SELECT lower(grupo_economico) AS name_key,
     list_sort(list(DISTINCT grupo_economico)) AS spellings, COUNT(*) AS rows
 FROM loadable GROUP BY 1 HAVING COUNT(DISTINCT grupo_economico) >= 2"""
+
+REPLACE_REPUBLISHED_FACTS_SQL = _W + f""", last_loaded AS (
+    SELECT arg_max(file_id, st.arrival_rank) AS file_id
+    FROM st JOIN report_files USING (file_id) WHERE status = 'loaded' GROUP BY path
+)
+SELECT {_FACTS} FROM fato_desempenho_atendimento
+UNION ALL SELECT {_FACTS} FROM new_facts WHERE file_id IN (SELECT file_id FROM last_loaded)"""
+
+# The characters with the Unicode property White_Space.
+_WHITE_SPACE = (
+    r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+)
+
+MERGE_GROUP_MEMBERS_SQL = _W + f""", facts_after AS (
+    SELECT id_grupo_economico FROM fato_desempenho_atendimento
+    UNION ALL SELECT id_grupo_economico FROM new_facts
+)
+SELECT id_grupo_economico, nome_grupo_economico,
+    MIN(id_grupo_economico) OVER (
+        PARTITION BY trim(regexp_replace(lower(nome_grupo_economico), '{_WHITE_SPACE}', ' ', 'g'))) AS id_mantido,
+    (SELECT COUNT(*) FROM facts_after f WHERE f.id_grupo_economico = g.id_grupo_economico) AS fatos
+FROM group_after g"""

@@ -12,17 +12,14 @@ from indimart.spec import DIM_GROUP, DIM_TIME, FACT
 from indimart.storage import new_work_dir, read_table, shared_root
 
 
-def _path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+def _table(tables_dir: str, name: str) -> str:
+    return f"parquet.`{tables_dir.rstrip('/')}/{name}.parquet`"
 
 
 def register_variation_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create or replace the report view over the folder's star tables and
     read it back."""
-    view = register_view(
-        spark, _path(tables_dir, FACT), _path(tables_dir, DIM_TIME), _path(tables_dir, DIM_GROUP)
-    )
-    return view
+    return register_view(spark, *[_table(tables_dir, name) for name in (FACT, DIM_TIME, DIM_GROUP)])
 
 
 def materialize_variation_report(spark: SparkSession, tables_dir: str) -> DataFrame:

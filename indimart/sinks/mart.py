@@ -1,25 +1,33 @@
 """The star schema stored as Parquet tables under one folder.
 
 Every table is partitioned by ``load_batch``. A load writes its new members,
-facts and quarantined rows into its own batch partition with dynamic
-partition overwrite -- so a retried batch replaces whatever a failed attempt
-left behind -- and then appends its per-file rows to ``load_log``. That last
-write is the commit: readers only see batches present in the log, so a
-batch's members and facts become visible together or not at all.
+facts and quarantined rows into its own batch partition and then appends its
+per-file rows to ``load_log``. That last write is the commit: readers only see
+batches present in the log, so a batch's members and facts become visible
+together or not at all. Each attempt claims a new batch number, so what a
+failed one left behind never becomes visible.
 
 The log also carries the id high-water marks after each batch, so the next
 load continues ids without scanning the fact table.
 
+A batch can also take rows away, in the same commit. It can retire the facts of
+earlier deliveries, which readers then leave out, and it can rewrite whole
+tables, after which readers ignore those tables' earlier batches. For this,
+every stored fact carries the file and the batch that brought it.
+
 A mart can be layered on a prior star schema stored elsewhere: its tables
 are read in place as batch 0 and never copied or written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from indimart.functions.joins import bounded_side
 from indimart.spec import (
     DIM_GROUP,
     DIM_GROUP_SCHEMA,
@@ -36,6 +44,10 @@ BATCH = "load_batch"
 LOG = "load_log"
 REJECTED = "rejected_rows"
 FACT_SOURCE = "fact_sources"
+DELIVERED = "delivered_files"
+RETIRED = "retired_deliveries"
+REWRITTEN = "rewritten_tables"
+CLAIMED = "claimed_batches"
 
 REJECTED_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -65,6 +77,18 @@ LOG_SCHEMA = T.StructType([
     T.StructField("max_id_fato", T.LongType()),
     T.StructField("base_path", T.StringType()),
 ])
+# Files whose facts a batch brought, by path, so that a later delivery finds its predecessor.
+DELIVERED_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("arrival_rank", T.LongType()),
+])
+# What a stored fact was brought by; a retired delivery is named by the same two values.
+ORIGIN_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("file_batch", T.LongType()),
+])
+ORIGIN = ORIGIN_SCHEMA.names
 SCHEMAS = {
     DIM_TIME: DIM_TIME_SCHEMA,
     DIM_SERVICE: DIM_SERVICE_SCHEMA,
@@ -73,6 +97,10 @@ SCHEMAS = {
     REJECTED: REJECTED_SCHEMA,
     FACT_SOURCE: FACT_SOURCE_SCHEMA,
     LOG: LOG_SCHEMA,
+    DELIVERED: DELIVERED_SCHEMA,
+    RETIRED: ORIGIN_SCHEMA,
+    REWRITTEN: T.StructType([T.StructField("table_name", T.StringType())]),
+    CLAIMED: T.StructType([T.StructField("claimed_at", T.TimestampType())]),
 }
 ID_COLUMNS = {
     DIM_TIME: "id_tempo",
@@ -83,8 +111,10 @@ ID_COLUMNS = {
 SEED_RUN = "seed"
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+def _stored(table: str) -> T.StructType:
+    """The schema of a table's files: its columns, a fact's origin and the batch."""
+    origin = ORIGIN_SCHEMA.fields if table == FACT else []
+    return T.StructType([*SCHEMAS[table].fields, *origin, T.StructField(BATCH, T.LongType())])
 
 
 class Mart:
@@ -103,7 +133,7 @@ class Mart:
 
     def _own(self, table: str) -> DataFrame:
         """The table's own batch partitions; empty while nothing was written."""
-        schema = _with_batch(SCHEMAS[table])
+        schema = _stored(table)
         if table not in self._present:
             if not self.exists(table):
                 return self.spark.createDataFrame([], schema)
@@ -124,24 +154,15 @@ class Mart:
             prior = read_table(self.spark, self.base(), table).select(
                 [F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields]
             ).withColumn(BATCH, F.lit(0).cast("long"))
-            return prior.unionByName(own)
+            return prior.unionByName(own, allowMissingColumns=True)
         return own
 
     def batch_rows(self, table: str, batches: list[int]) -> DataFrame:
         """Rows of ``table`` written by the given batches (committed or not)."""
-        return self._raw(table).where(F.col(BATCH).isin(batches)).drop(BATCH)
+        return self._raw(table).where(F.col(BATCH).isin(batches)).select(*SCHEMAS[table].names)
 
     def exists(self, table: str) -> bool:
-        return read_if_written(self.spark, self.path(table), _with_batch(SCHEMAS[table])) is not None
-
-    def create(self, tables: tuple[str, ...] | None = None) -> Mart:
-        """Create the tables (all by default) that do not exist yet, empty,
-        with their schemas."""
-        for table in tables or tuple(SCHEMAS):
-            if not self.exists(table):
-                empty = self.spark.createDataFrame([], _with_batch(SCHEMAS[table]))
-                empty.write.mode("append").partitionBy(BATCH).parquet(self.path(table))
-        return self
+        return read_if_written(self.spark, self.path(table), _stored(table)) is not None
 
     def log(self) -> DataFrame:
         """Per-file rows of all committed batches."""
@@ -154,6 +175,20 @@ class Mart:
             self._committed = sorted(r[0] for r in self.log().select(BATCH).distinct().collect())
         return self._committed
 
+    def current_batches(self, table: str) -> list[int]:
+        """The committed batches that hold the rows of ``table``: from the last one that rewrote it on."""
+        committed = self.committed_batches()
+        if not self.exists(REWRITTEN):
+            return committed
+        rewrites = self._own(REWRITTEN).where(F.col(BATCH).isin(committed) & (F.col("table_name") == table))
+        first = rewrites.agg(F.max(BATCH)).first()[0] or 0
+        return [b for b in committed if b >= first]
+
+    def written_batches(self, table: str) -> list[int]:
+        """The batches of ``current_batches`` that wrote any rows of ``table``."""
+        own = self._own(table).where(F.col(BATCH).isin(self.current_batches(table)))
+        return sorted(r[0] for r in own.select(BATCH).distinct().collect())
+
     def read(self, table: str) -> DataFrame:
         """Committed rows of ``table``.
 
@@ -161,15 +196,34 @@ class Mart:
         committed batch numbers, so they are never listed for reading -- a
         retry may replace them while earlier frames are still in use.
         """
+        return self.read_stored(table).select(*SCHEMAS[table].names)
+
+    def read_with_batch(self, table: str) -> DataFrame:
+        """Committed rows of a table that is never rewritten, with the batch of each."""
+        return self._raw(table).where(F.col(BATCH).isin(self.committed_batches()))
+
+    def read_stored(self, table: str) -> DataFrame:
+        """Committed rows of ``table``; facts with their origin."""
         rows = self._raw(table)
         if table == LOG:
             return rows.drop(BATCH)
-        return rows.where(F.col(BATCH).isin(self.committed_batches())).drop(BATCH)
+        rows = rows.where(F.col(BATCH).isin(self.current_batches(table))).drop(BATCH)
+        if table == FACT and self.exists(RETIRED):
+            retired = self.read(RETIRED)
+            rows = rows.join(bounded_side(retired, retired.count()), ORIGIN, "left_anti")
+        return rows
 
     def next_batch(self) -> int:
         value = self.log().agg(F.max(BATCH)).first()[0]
         return 0 if value is None else int(value) + 1
 
+    def claim_batch(self) -> int:
+        """A batch number that no attempt has used before."""
+        claimed = self._own(CLAIMED).agg(F.max(BATCH)).first()[0]
+        batch = max(self.next_batch(), 0 if claimed is None else claimed + 1)
+        self.write_batch(batch, {CLAIMED: self.spark.range(1).select(F.current_timestamp().alias("claimed_at"))})
+        return batch
+
     def high_water(self) -> dict[str, int]:
         """Largest committed id of each table, from the log."""
         cols = ["max_id_tempo", "max_id_servico", "max_id_grupo_economico", "max_id_fato"]
@@ -180,7 +234,11 @@ class Mart:
         """Write each table's rows of one batch, replacing that batch's
         partition from any earlier attempt."""
         for table, df in frames.items():
-            cols = [f.name for f in SCHEMAS[table].fields]
+            brought_now = {"file_id": F.lit(None), "file_batch": F.lit(batch)}
+            cols = [
+                F.col(f.name) if f.name in df.columns else brought_now[f.name].cast("long").alias(f.name)
+                for f in _stored(table).fields[:-1]
+            ]
             (
                 df.select(*cols)
                 .withColumn(BATCH, F.lit(batch).cast("long"))
@@ -191,6 +249,17 @@ class Mart:
             )
             self._present.add(table)
 
+    def rewrite(self, run_id: str, frames: dict[str, DataFrame], after_step: Callable[[str, int], None] | None = None) -> int:
+        """Replace the rows of several tables with ``frames`` in one commit; returns the batch."""
+        batch = self.claim_batch()
+        names = self.spark.createDataFrame([(table,) for table in frames], SCHEMAS[REWRITTEN])
+        self.write_batch(batch, {**frames, REWRITTEN: names})
+        if after_step is not None:
+            after_step("written", batch)
+        entry = (run_id, None, "rewritten", None, 0, 0, *[None] * 5)
+        self.commit(batch, self.spark.createDataFrame([entry], LOG_SCHEMA))
+        return batch
+
     def commit(self, batch: int, log_rows: DataFrame) -> None:
         """Record a batch as committed by writing its log rows."""
         self._committed = None

@@ -1,8 +1,8 @@
-"""Publishing the variation report as a Spark SQL view.
+"""Publishing the variation report as a view of Spark's catalog.
 
-The view is defined by SQL text over the Parquet folders of the star
-schema, so every read re-lists the folders and reflects the facts present
-at read time; registering again replaces the view.
+The view is permanent: every session that shares the catalog reads it, and each
+read computes the report from the facts present at that time. Registering it
+again replaces it.
 """
 
 from __future__ import annotations
@@ -15,66 +15,35 @@ from indimart.spec import REPORT_GROUPS, REPORT_MEASURE, REPORT_VIEW
 
 
 def variation_view_sql(
-    fact_path: str,
-    time_path: str,
-    group_path: str,
+    facts: str,
+    months: str,
+    groups: str,
     measure: str = REPORT_MEASURE,
-    groups: Sequence[str] = REPORT_GROUPS,
+    columns: Sequence[str] = REPORT_GROUPS,
 ) -> str:
-    """Spark SQL of the peer-variation report over three Parquet folders."""
-    picks = ",\n        ".join(
-        f"MAX(CASE WHEN grupo_economico = '{g}' THEN taxa_variacao_individual END) AS `_c{i}`"
-        for i, g in enumerate(groups)
-    )
-    cols = ",\n    ".join(
-        f"taxa_variacao_media - `_c{i}` AS `{g}`" for i, g in enumerate(groups)
+    """Spark SQL of the peer-variation report; the first three name its tables.
+
+    A table is named as SQL reads it: ``database.table``, or ``parquet.`path` ``.
+    """
+    peers = ", ".join(
+        f"AVG(change) - MAX(change) FILTER (WHERE nome_grupo_economico = '{name}') AS `{name}`" for name in columns
     )
     return f"""
-WITH partial AS (
-    SELECT id_tempo, id_grupo_economico, SUM({measure}) AS s, COUNT({measure}) AS n
-    FROM parquet.`{fact_path}`
-    WHERE {measure} IS NOT NULL
-    GROUP BY id_tempo, id_grupo_economico
-),
-ida_mensal AS (
-    SELECT dt.data_completa AS mes, dge.nome_grupo_economico AS grupo_economico,
-           CAST(SUM(p.s) AS DOUBLE) / SUM(p.n) AS ida_mensal_medio
-    FROM partial p
-    JOIN parquet.`{time_path}` dt ON p.id_tempo = dt.id_tempo
-    JOIN parquet.`{group_path}` dge ON p.id_grupo_economico = dge.id_grupo_economico
-    GROUP BY dt.data_completa, dge.nome_grupo_economico
-),
-lagged AS (
-    SELECT *, LAG(ida_mensal_medio, 1, 0D) OVER (
-        PARTITION BY grupo_economico ORDER BY mes) AS ida_mes_anterior
-    FROM ida_mensal
-),
-taxa_variacao AS (
-    SELECT mes, grupo_economico,
-        CASE WHEN ida_mes_anterior = 0 THEN NULL
-             ELSE try_divide(ida_mensal_medio - ida_mes_anterior, ida_mes_anterior) * 100 END
-            AS taxa_variacao_individual
-    FROM lagged
-),
-mensal AS (
-    SELECT mes, AVG(taxa_variacao_individual) AS taxa_variacao_media,
-        {picks}
-    FROM taxa_variacao GROUP BY mes
+WITH collapsed AS (
+    SELECT id_tempo, id_grupo_economico, SUM({measure}) AS total, COUNT({measure}) AS known
+    FROM {facts} WHERE {measure} IS NOT NULL GROUP BY ALL
+), level AS (
+    SELECT data_completa, nome_grupo_economico, CAST(SUM(total) AS DOUBLE) / SUM(known) AS mean
+    FROM collapsed JOIN {months} USING (id_tempo) JOIN {groups} USING (id_grupo_economico) GROUP BY ALL
+), moved AS (
+    SELECT *, try_divide(mean - LAG(mean) OVER history, LAG(mean) OVER history) * 100 AS change
+    FROM level WINDOW history AS (PARTITION BY nome_grupo_economico ORDER BY data_completa)
 )
-SELECT mes, taxa_variacao_media,
-    {cols}
-FROM mensal
-ORDER BY mes"""
+SELECT data_completa AS mes, AVG(change) AS taxa_variacao_media, {peers}
+FROM moved GROUP BY data_completa ORDER BY mes"""
 
 
-def register_variation_view(
-    spark: SparkSession,
-    fact_path: str,
-    time_path: str,
-    group_path: str,
-    name: str = REPORT_VIEW,
-) -> DataFrame:
-    """Create or replace the temporary view ``name`` over the star folders and
-    return a read of it."""
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS {variation_view_sql(fact_path, time_path, group_path)}")
+def register_variation_view(spark: SparkSession, facts: str, months: str, groups: str, name: str = REPORT_VIEW) -> DataFrame:
+    """Create or replace the permanent view ``name`` over three tables and return a read of it."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {variation_view_sql(facts, months, groups)}")
     return spark.table(name)
