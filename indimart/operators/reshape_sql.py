@@ -311,3 +311,10 @@ LATE_DELIVERIES_SQL = _W + """SELECT f.file_id, f.service, f.path,
     ((year(f.received_at) * 12 + month(f.received_at) - 1) - l.last) > 2 AS late
 FROM f JOIN (SELECT file_id, MAX(ano * 12 + mes - 1) AS last FROM months GROUP BY file_id) l
   ON l.file_id = f.file_id"""
+
+CURRENT_METRICS_SQL = f"""WITH ranked AS (
+    SELECT f.service, t.*, row_number() OVER (
+        PARTITION BY f.service, ano, mes, grupo_economico ORDER BY f.received_at DESC, f.file_id DESC) AS place
+    FROM ({TRANSFORM_REPORT_SQL}) t JOIN report_files f USING (file_id)
+)
+SELECT service, file_id, ano, mes, grupo_economico, {", ".join(METRICS)} FROM ranked WHERE place = 1"""

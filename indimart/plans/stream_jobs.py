@@ -9,6 +9,7 @@ from indimart.plans import load
 from indimart.plans.load_jobs import fresh_mart
 from indimart.storage import new_work_dir, read_table
 from indimart.streaming import ingest
+from indimart.streaming.current import CurrentMetrics, start_current_stream
 
 
 def _files_glob(tables_dir: str) -> str:
@@ -29,6 +30,15 @@ def stream_report_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_tidy_stream_output(spark, f"{work}/tidy")
 
 
+def stream_report_ingest_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current tidy metrics after streaming all files, where the file received last wins."""
+    work = new_work_dir(spark, "stream-current")
+    table = CurrentMetrics(spark, f"{work}/current")
+    arrivals = ingest.file_arrivals(spark, _files_glob(tables_dir))
+    start_current_stream(arrivals, read_table(spark, tables_dir, "report_rows"), table, f"{work}/checkpoint").awaitTermination()
+    return table.read()
+
+
 def stream_mart_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load arriving files into a star schema seeded from the folder; returns
     the per-file statuses once every available file has been loaded."""

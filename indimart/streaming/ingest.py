@@ -2,9 +2,8 @@
 
 The stream's source is a folder (or file) of ``report_files`` rows; each
 micro-batch is reshaped or loaded with the batch operators in
-``foreachBatch``. The decoded rows of a micro-batch's files are read from the
-rows table with a filter on their file ids, which Parquet pushes down to row
-groups, so a micro-batch reads only its own files' rows.
+``foreachBatch``. The decoded rows of a micro-batch's files come from a
+semi-join of the rows table with them.
 
 Progress is kept twice over: the stream's checkpoint records which source
 files were consumed, and every write is idempotent per micro-batch -- the
@@ -16,11 +15,14 @@ arrives years after its months is processed like any other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from indimart.functions.joins import bounded_side
 from indimart.plans import load
 from indimart.plans.delivery import Delivery
 from indimart.sinks.mart import Mart
@@ -46,9 +48,19 @@ def file_arrivals(spark: SparkSession, source: str, files_per_trigger: int | Non
     return reader.parquet(source)
 
 
-def _batch_delivery(batch: DataFrame, rows: DataFrame) -> Delivery:
-    ids = [r[0] for r in batch.select("file_id").distinct().collect()]
-    return Delivery(batch, rows.where(F.col("file_id").isin(ids)))
+def batch_delivery(batch: DataFrame, rows: DataFrame) -> Delivery:
+    """The files of a micro-batch with their rows."""
+    files = batch.select("file_id").distinct()
+    return Delivery(batch, rows.join(bounded_side(files, files.count()), "file_id", "left_semi"))
+
+
+def start(
+    arrivals: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Run ``handle`` on every micro-batch of ``arrivals``, once over what is there or for good."""
+    writer = arrivals.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_tidy_stream(
@@ -67,7 +79,7 @@ def start_tidy_stream(
     def handle(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        tidy = _batch_delivery(batch, rows).tidy
+        tidy = batch_delivery(batch, rows).tidy
         (
             tidy.withColumn(EPOCH, F.lit(epoch).cast("long"))
             .write.mode("overwrite")
@@ -76,9 +88,7 @@ def start_tidy_stream(
             .parquet(output)
         )
 
-    writer = arrivals.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start(arrivals, handle, checkpoint, available_now)
 
 
 def read_tidy_stream_output(spark: SparkSession, output: str) -> DataFrame:
@@ -104,8 +114,6 @@ def start_mart_stream(
     def handle(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        load.run_all_sources(mart, _batch_delivery(batch, rows), run_id=run_id)
+        load.run_all_sources(mart, batch_delivery(batch, rows), run_id=run_id)
 
-    writer = arrivals.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start(arrivals, handle, checkpoint, available_now)
