@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from indimart.models.backtest import backtest
 from indimart.operators import approx, report
 from indimart.operators import facts as fact_ops
 from indimart.spec import DIM_GROUP, DIM_TIME, FACT, HEADLINE_METRIC, REPORT_MEASURE
@@ -125,3 +126,8 @@ def forecast_five_day_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     means = report.group_period_mean(*_star(spark, tables_dir))
     return forecast_next_month(means)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past month's 5-day response rate beside its forecast from earlier months."""
+    return backtest(report.group_period_mean(*_star(spark, tables_dir)))
