@@ -46,3 +46,38 @@ SELECT s.id_servico, s.grupo_economico, s.first_mes, s.last_mes, s.months,
     ), []::DATE[]) AS missing
 FROM s
 """
+
+ANNUAL_COMPLAINT_TOTALS_SQL = f"""
+WITH named AS (
+    SELECT ano, nome_servico, nome_grupo_economico, quantidade_reclamacoes AS asked,
+           quantidade_sol_respondidas_5_dias AS answered
+    FROM ({DEDUPE_FACTS_SQL}) JOIN dim_tempo USING (id_tempo) JOIN dim_servico USING (id_servico)
+    JOIN dim_grupo_economico USING (id_grupo_economico)
+), totals AS (
+    SELECT ano, nome_servico, nome_grupo_economico, COUNT(*) AS fatos, SUM(asked) AS reclamacoes,
+        SUM(answered) AS respondidas_5_dias,
+        100 * SUM(answered) FILTER (WHERE asked IS NOT NULL)::DOUBLE
+            / NULLIF(SUM(asked) FILTER (WHERE answered IS NOT NULL), 0)::DOUBLE AS taxa_5_dias
+    FROM named GROUP BY GROUPING SETS ((ano, nome_servico, nome_grupo_economico), (ano, nome_servico), (ano))
+)
+SELECT t.*, 100 * t.reclamacoes::DOUBLE / NULLIF(y.reclamacoes, 0)::DOUBLE AS participacao
+FROM totals t JOIN totals y ON y.ano = t.ano AND y.nome_servico IS NULL
+"""
+
+ANNUAL_INDICATOR_RANKING_SQL = """
+WITH means AS (
+    SELECT ano, nome_servico, nome_grupo_economico, SUM(indicador_desempenho_atendimento * 10000)::HUGEINT AS s, COUNT(*) AS n
+    FROM fato_desempenho_atendimento JOIN dim_tempo USING (id_tempo) JOIN dim_servico USING (id_servico)
+    JOIN dim_grupo_economico USING (id_grupo_economico)
+    WHERE indicador_desempenho_atendimento IS NOT NULL GROUP BY ALL
+), placed AS (
+    SELECT ano, nome_servico, nome_grupo_economico,
+        (sign(s) * ((2 * abs(s) + n) // (2 * n)))::DECIMAL(18, 4) / 10000 AS media,
+        rank() OVER (PARTITION BY ano, nome_servico ORDER BY sign(s) * ((2 * abs(s) + n) // (2 * n)) DESC) AS posicao
+    FROM means
+)
+SELECT p.ano, p.nome_servico, p.nome_grupo_economico, p.media, p.posicao, b.posicao AS posicao_anterior,
+    b.posicao - p.posicao AS mudanca
+FROM placed p LEFT JOIN placed b ON b.ano = p.ano - 1 AND b.nome_servico = p.nome_servico
+    AND b.nome_grupo_economico = p.nome_grupo_economico
+"""

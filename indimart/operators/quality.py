@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indimart.functions.joins import bounded_side
@@ -196,3 +196,32 @@ def late_deliveries(files: DataFrame, layouts: DataFrame) -> DataFrame:
         (arrived - F.col("_last")).cast("int").alias("months_late"),
         ((arrived - F.col("_last")) > LATE_AFTER_MONTHS).alias("late"),
     )
+
+
+def _broken_rules(metric: str) -> list[tuple[str, Column]]:
+    """The rules that a metric's values must keep, each with the test that shows it broken."""
+    value = F.col(metric)
+    infinite = F.abs(value) == float("inf")
+    rules = [("negative", value < 0), ("infinite", infinite)]
+    if metric.startswith("quantidade_"):
+        return [*rules, ("fractional", ~infinite & (value != F.rint(value)))]
+    if metric == HEADLINE_METRIC or metric.startswith("taxa_"):
+        return [*rules, ("above_100", value > 100)]
+    return rules
+
+
+def implausible_values(tidy: DataFrame) -> DataFrame:
+    """One row per value of the tidy metrics and rule it breaks, from one pass over the rows.
+
+    Counts must be whole, percentages at most 100, and every value finite and not
+    negative. Nulls break no rule.
+    """
+    broken = [
+        F.when(test, F.struct(F.lit(metric).alias("metrica"), F.lit(rule).alias("regra"), F.col(metric).alias("valor")))
+        for metric in METRICS
+        for rule, test in _broken_rules(metric)
+    ]
+    found = F.explode(F.array_compact(F.array(*broken))).alias("found")
+    return tidy.select("file_id", "ano", "mes", "grupo_economico", found).select(
+        "file_id", "ano", "mes", "grupo_economico", "found.*"
+    )

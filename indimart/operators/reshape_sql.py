@@ -318,3 +318,16 @@ CURRENT_METRICS_SQL = f"""WITH ranked AS (
     FROM ({TRANSFORM_REPORT_SQL}) t JOIN report_files f USING (file_id)
 )
 SELECT service, file_id, ano, mes, grupo_economico, {", ".join(METRICS)} FROM ranked WHERE place = 1"""
+
+
+IMPLAUSIBLE_VALUES_SQL = f"""WITH cell AS (
+    UNPIVOT ({TRANSFORM_REPORT_SQL}) ON {", ".join(METRICS)} INTO NAME metrica VALUE valor
+), judged AS (
+    SELECT *, unnest(list_value(
+        CASE WHEN valor < 0 THEN 'negative' END,
+        CASE WHEN isinf(valor) THEN 'infinite' END,
+        CASE WHEN metrica LIKE 'quantidade%' AND NOT isinf(valor) AND valor <> trunc(valor) THEN 'fractional' END,
+        CASE WHEN metrica NOT LIKE 'quantidade%' AND metrica <> 'indice_reclamacoes' AND valor > 100 THEN 'above_100' END
+    )) AS regra FROM cell
+)
+SELECT file_id, ano, mes, grupo_economico, metrica, regra, valor FROM judged WHERE regra IS NOT NULL"""

@@ -12,7 +12,7 @@ from indimart.plans.delivery import Delivery
 from indimart.sinks.tables import write_replace
 from indimart.sources import manifest as manifest_ops
 from indimart.sources import scan
-from indimart.storage import new_work_dir, read_table
+from indimart.storage import new_work_dir, read_table, save
 
 
 def source_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,3 +140,8 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many months after its last covered month each file arrived."""
     d = Delivery.load(spark, tables_dir)
     return quality.late_deliveries(d.files, d.layouts)
+
+
+def implausible_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tidy values that can't be true with the rule each breaks, written to a quarantine table."""
+    return save(quality.implausible_values(Delivery.load(spark, tables_dir).tidy), "implausible-values")

@@ -1,8 +1,7 @@
 """Report jobs over a folder of star-schema tables.
 
-Each job takes a session and the folder holding the Parquet tables and
-returns the published result. Published doubles are rounded half up at six
-decimals (see :func:`indimart.functions.numeric.round_report`).
+Each job takes a session and the folder holding the Parquet tables and returns
+the published result.
 """
 
 from __future__ import annotations
@@ -10,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from indimart.models.backtest import backtest
-from indimart.operators import approx, report
+from indimart.operators import annual, approx, report
 from indimart.operators import facts as fact_ops
-from indimart.spec import DIM_GROUP, DIM_TIME, FACT, HEADLINE_METRIC, REPORT_MEASURE
+from indimart.spec import DIM_GROUP, DIM_SERVICE, DIM_TIME, FACT, HEADLINE_METRIC, REPORT_MEASURE
 from indimart.storage import read_table
 
 
@@ -131,3 +130,17 @@ def forecast_five_day_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every past month's 5-day response rate beside its forecast from earlier months."""
     return backtest(report.group_period_mean(*_star(spark, tables_dir)))
+
+
+def _named_star(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, name) for name in (FACT, DIM_TIME, DIM_SERVICE, DIM_GROUP)]
+
+
+def annual_complaint_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly complaints and 5-day answers by service and group, with subtotals."""
+    return annual.annual_complaint_totals(*_named_star(spark, tables_dir))
+
+
+def annual_indicator_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group's yearly place in its service by the headline indicator, and the places it won."""
+    return annual.annual_indicator_ranking(*_named_star(spark, tables_dir))
