@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from indimart.operators import dimensions as dims
 from indimart.operators import facts as fact_ops
 from indimart.operators import report
+from indimart.operators.escaped_patterns import resolve_escaped_patterns
 from indimart.plans import load
 from indimart.plans.delivery import Delivery
 from indimart.plans.merge import merge_members
@@ -250,3 +251,11 @@ def pattern_group_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     loadable = load.loadable_rows(fixed, load.file_statuses(d, fixed))
     dim_group = spark.read.parquet(f"{tables_dir.rstrip('/')}/{DIM_GROUP}.parquet")
     return resolve(loadable, dim_group, new_work_dir(spark, "patterns"))
+
+
+def pattern_group_upsert_escape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that partner systems ask for, resolved as patterns with escapes; missing members are appended."""
+    mart = fresh_mart(spark, tables_dir)
+    resolved, created = resolve_escaped_patterns(read_table(spark, tables_dir, "group_lookups"), mart.read(DIM_GROUP))
+    mart.append_members(DIM_GROUP, created, "partner-lookups")
+    return resolved

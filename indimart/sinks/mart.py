@@ -249,6 +249,16 @@ class Mart:
             )
             self._present.add(table)
 
+    def append_members(self, table: str, members: DataFrame, run_id: str) -> None:
+        """Commit new members of a dimension, whose ids loads then continue from."""
+        last = members.agg(F.max(ID_COLUMNS[table])).first()[0]
+        if last is None:
+            return
+        batch = self.claim_batch()
+        self.write_batch(batch, {table: members})
+        marks = [last if c == f"max_{ID_COLUMNS[table]}" else None for c in LOG_SCHEMA.names if c.startswith("max_")]
+        self.commit(batch, self.spark.createDataFrame([(run_id, None, "appended", None, 0, 0, *marks, None)], LOG_SCHEMA))
+
     def rewrite(self, run_id: str, frames: dict[str, DataFrame], after_step: Callable[[str, int], None] | None = None) -> int:
         """Replace the rows of several tables with ``frames`` in one commit; returns the batch."""
         batch = self.claim_batch()
