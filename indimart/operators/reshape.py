@@ -227,20 +227,29 @@ def map_metric_labels(
     )
 
 
-def pivot_first(cells: DataFrame, labels: Sequence[tuple[str, str]] = METRIC_LABELS) -> DataFrame:
-    """One row per (file, month, group) with any non-null value, and per known
-    label the first non-null value in (header position, row) order."""
+def first_values(cells: DataFrame, taken: dict[str, str], labels: Sequence[tuple[str, str]] = METRIC_LABELS) -> DataFrame:
+    """One row per (file, month, group) with any number, and per known label what
+    belongs to its first number in (header position, row) order.
+
+    ``taken`` names the column of ``cells`` to take for each metric.
+    """
     order = F.col("position").cast("long") * F.lit(1 << 32) + F.col("row_idx").cast("long")
     valued = _extracted(cells).where(F.col("valor").isNotNull()).select(
-        *TIDY_KEYS, "variavel", "valor", order.alias("_ord")
+        *TIDY_KEYS, "variavel", *dict.fromkeys(taken.values()), order.alias("_ord")
     )
     firsts = [
-        F.min_by("valor", F.when(F.col("variavel") == F.lit(label), F.col("_ord"))).alias(metric)
+        F.min_by(taken[metric], F.when(F.col("variavel") == F.lit(label), F.col("_ord"))).alias(metric)
         for label, metric in labels
     ]
     return valued.groupBy(*TIDY_KEYS).agg(*firsts)
 
 
+def pivot_first(cells: DataFrame, labels: Sequence[tuple[str, str]] = METRIC_LABELS) -> DataFrame:
+    """One row per (file, month, group) with any non-null value, and per known
+    label the first non-null value in (header position, row) order."""
+    return first_values(cells, dict.fromkeys([metric for _, metric in labels], "valor"), labels)
+
+
 def require_metric(pivoted: DataFrame, headline: str = HEADLINE_METRIC) -> DataFrame:
     """Pivoted rows without the headline indicator and how many other metrics
     they carry."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indimart.functions.parallel import spread
-from indimart.operators import reshape, status
+from indimart.operators import decimals, reshape, status
 from indimart.sources import manifest as manifest_ops
 from indimart.sources import scan
 from indimart.storage import read_table, shared_root
@@ -82,6 +82,12 @@ class Delivery:
             self.pivoted, self.manifest, file_count=self.file_count
         )
 
+    @cached_property
+    def fixed(self) -> DataFrame:
+        """The tidy rows in the fact table's fixed-point types, with ``overflow``."""
+        pivoted = decimals.pivot_decimals(self.cells)
+        return decimals.mark_overflow(reshape.transform_report(pivoted, self.manifest, file_count=self.file_count))
+
     @cached_property
     def checks(self) -> DataFrame:
         return status.file_checks(self.files, self.rows, self.manifest, self.layouts)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indimart.operators import decimals, quality, reshape, status
+from indimart.operators import quality, reshape, status
 from indimart.plans.delivery import Delivery
 from indimart.sinks.tables import write_replace
 from indimart.sources import manifest as manifest_ops
@@ -96,7 +96,7 @@ def transform_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cast_fact_decimals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tidy metrics in the fact table's fixed-point types."""
-    return decimals.cast_fact_decimals(Delivery.load(spark, tables_dir).tidy)
+    return Delivery.load(spark, tables_dir).fixed
 
 
 def cell_coercion_failures(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 
 from indimart.functions.joins import bounded_side
 from indimart.operators import dimensions as dims
-from indimart.operators.decimals import cast_fact_decimals
 from indimart.operators.facts import check_constraints
 from indimart.plans.delivery import Delivery
 from indimart.sinks.mart import BATCH, DELIVERED, FACT_SOURCE, LOG, REJECTED, RETIRED, Mart
@@ -51,7 +50,7 @@ def file_statuses(delivery: Delivery, fixed: DataFrame | None = None) -> DataFra
     """Per file: ``file_id, service, arrival_rank, status, reason`` where status
     is ``failed`` (with the first failed check), ``empty`` or ``loaded``.
     ``fixed`` is the delivery's tidy rows in fixed-point types, if staged."""
-    fixed = fixed if fixed is not None else cast_fact_decimals(delivery.tidy)
+    fixed = fixed if fixed is not None else delivery.fixed
     per_file = fixed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("_tidy"), F.max(F.col("overflow").cast("int")).alias("_ovf")
     )
@@ -278,7 +277,7 @@ def run_all_sources(
     spark = mart.spark
     run_id = run_id or uuid.uuid4().hex
     work = new_work_dir(spark, "run")
-    fixed = stage(cast_fact_decimals(delivery.tidy), f"{work}/fixed")
+    fixed = stage(delivery.fixed, f"{work}/fixed")
     statuses = stage(file_statuses(delivery, fixed), f"{work}/statuses")
     done = mart.read(LOG).where(F.col("run_id") == run_id).select("file_id")
     pending = statuses.join(done, "file_id", "left_anti")

@@ -131,9 +131,7 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group names arriving in several spellings that fold to one member."""
     d = Delivery.load(spark, tables_dir)
-    statuses = load.file_statuses(d)
-    fixed = load.cast_fact_decimals(d.tidy)
-    return dims.group_name_variants(load.loadable_rows(fixed, statuses))
+    return dims.group_name_variants(load.loadable_rows(d.fixed, load.file_statuses(d)))
 
 
 def variation_report_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,8 +245,7 @@ def pattern_group_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from indimart.operators.patterns import pattern_group_upsert as resolve
 
     d = Delivery.load(spark, tables_dir)
-    fixed = load.cast_fact_decimals(d.tidy)
-    loadable = load.loadable_rows(fixed, load.file_statuses(d, fixed))
+    loadable = load.loadable_rows(d.fixed, load.file_statuses(d))
     dim_group = spark.read.parquet(f"{tables_dir.rstrip('/')}/{DIM_GROUP}.parquet")
     return resolve(loadable, dim_group, new_work_dir(spark, "patterns"))
 

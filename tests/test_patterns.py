@@ -65,8 +65,7 @@ def test_patterns_on_made_up_names(spark, tmp_path):
 
 def test_patterns_on_delivery(spark, odd, tmp_path):
     d = Delivery.load(spark, odd)
-    fixed = load.cast_fact_decimals(d.tidy)
-    loadable = load.loadable_rows(fixed, load.file_statuses(d, fixed))
+    loadable = load.loadable_rows(d.fixed, load.file_statuses(d))
     _check(spark, loadable, read_table(spark, odd, "dim_grupo_economico"), str(tmp_path / "s"))
 
 
