@@ -8,8 +8,10 @@ was seen. A text's language is the one with the highest mean score over its word
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from indimart.llm.text import Memo
 from indimart.storage import save
 
 #: Signs such as 1/2 that count as word characters but are neither letters nor digits.
 NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
 LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+#: Much faster, and the same for texts without such signs.
+LETTERS_OR_SIGNS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
+#: Words whose scores a task remembers before it starts anew, and characters that it takes at once.
+REMEMBERED = 100_000
+LETTERS_AT_ONCE = 500_000
+
+
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    text = text.lower()
+    words = LETTERS_OR_SIGNS.findall(text)
+    return words if "".join(words).isalpha() else LETTERS.findall(text)
 
 
 def runs(word: str, length: int) -> list[str]:
@@ -40,17 +53,17 @@ class Frequencies:
         order = np.argsort(hashes)
         self.hashes, self.logs = hashes[order], logs[order].astype(np.float32)
 
-    def of(self, items: list[str]) -> np.ndarray:
-        """A row for each of the items that are known."""
+    def rows(self, items: list[str]) -> np.ndarray:
+        """The row of each item in ``logs``, -1 where it is unknown."""
         if not len(self.hashes):
-            return self.logs
+            return np.full(len(items), -1)
         wanted = _hashes(items)
-        rows = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        return self.logs[rows[self.hashes[rows] == wanted]]
+        found = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        return np.where(self.hashes[found] == wanted, found, -1)
 
 
 def _hashes(items: list[str]) -> np.ndarray:
-    return np.array([xxh3_64_intdigest(x) for x in items], np.uint64)
+    return np.fromiter(map(xxh3_64_intdigest, items), np.uint64, len(items))
 
 
 @dataclass
@@ -63,22 +76,40 @@ class LanguageModel:
     parts: Frequencies
 
     @cached_property
-    def memo(self) -> Memo:
-        """Scores of the words met last, as bytes; one for all batches of a task."""
-        return Memo(lambda word: self.word_scores(word).tobytes(), size=50_000)
-
-    def word_scores(self, word: str) -> np.ndarray:
-        if len(found := self.words.of([word])):
-            return found[0]
-        for length in range(min(self.longest, len(word) + 2), 0, -1):
-            if len(found := self.parts.of(runs(word, length))):
-                return found.mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
-
-    def identify(self, text: str | None) -> tuple[str, float]:
-        """The language and its share of the mean word likelihoods."""
-        words = LETTERS.findall(text.lower()) if text else ()
-        if not words or not self.languages:
+    def memo(self) -> dict[str, bytes]:
+        """Scores of the words met last, for all batches of a task."""
+        return {}
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """A row of scores by language for each word."""
+        scores = np.zeros((len(words), len(self.languages)), np.float32)
+        rows = self.words.rows(words)
+        scores[rows >= 0] = self.words.logs[rows[rows >= 0]]
+        unseen = np.flatnonzero(rows < 0)
+        for length in range(self.longest, 0, -1):
+            split = [runs(words[i], length) for i in unseen]
+            owners = np.repeat(np.arange(len(unseen)), [len(x) for x in split])
+            rows = self.parts.rows(list(chain.from_iterable(split)))
+            owners, rows = owners[rows >= 0], rows[rows >= 0]
+            count = np.bincount(owners, minlength=len(unseen))
+            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+            if len(rows):
+                known = np.flatnonzero(count)
+                scores[unseen[known]] = np.add.reduceat(self.parts.logs[rows], firsts) / count[known, None]
+            unseen = unseen[count == 0]
+        return scores
+
+    def identify(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Each text's language and its share of the mean word likelihoods."""
+        split = [words_of(text) if text and self.languages else [] for text in texts]
+        if len(self.memo) > REMEMBERED:
+            self.memo.clear()
+        new = list(set(chain.from_iterable(split)).difference(self.memo))
+        self.memo.update(zip(new, map(np.ndarray.tobytes, self.word_scores(new)), strict=True))
+        return [self._decide(words) for words in split]
+
+    def _decide(self, words: list[str]) -> tuple[str, float]:
+        if not words:
             return UNKNOWN, 0.0
         total = b"".join(map(self.memo.__getitem__, words))
         mean = np.frombuffer(total, np.float32).reshape(len(words), -1).mean(axis=0, dtype=np.float64)
@@ -87,6 +118,18 @@ class LanguageModel:
         return self.languages[best], float(shares[best] / shares.sum())
 
 
+def _groups(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts in groups of about LETTERS_AT_ONCE characters; a longer one is a group of its own."""
+    group, size = [], 0
+    for text in (x.as_py() for x in texts):
+        group.append(text)
+        size += len(text or "")
+        if size >= LETTERS_AT_ONCE:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 def train(
     labelled: DataFrame,
     text: str = "text",
@@ -150,7 +193,7 @@ def identify(model: LanguageModel):
 
     @F.arrow_udf("struct<language: string, score: double>")
     def of(texts: pa.Array) -> pa.Array:
-        found = [model.identify(text.as_py()) for text in texts]
+        found = [x for group in _groups(texts) for x in model.identify(group)]
         names, scores = zip(*found, strict=True) if found else ((), ())
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["language", "score"]

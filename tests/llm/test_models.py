@@ -31,11 +31,25 @@ def test_rare_language_keeps_its_texts_and_words(spark):
     rng, stems = random.Random(3), ["ba", "lo", "mi", "ru", "ta", "ke"]
     rows = [(sample(rng, stems, 20), "aa") for _ in range(1000)] + [("schenk ortsch", "bb")] * 10
     model = language.train(spark.createDataFrame(rows, "text string, lang string"), max_docs=10, max_words=5, max_parts=50)
-    assert model.languages == ["aa", "bb"] and len(model.words.of(["schenk", "ortsch", "other"])) == 2
+    assert model.languages == ["aa", "bb"] and (model.words.rows(["schenk", "ortsch", "other"]) >= 0).tolist() == [True, True, False]
     test = spark.createDataFrame([("ortsch",), ("balo",)], "text string")
     assert [r[0].language for r in test.select(language.identify(model)("text")).collect()] == ["bb", "aa"]
 
 
+def test_words_are_scored_by_the_longest_known_runs():
+    rng, letters = np.random.default_rng(1), "abcd"
+    parts = sorted({"".join(rng.choice(list(letters + "<>"), rng.integers(1, 5))) for _ in range(60)} - {"a"})
+    logs = {x: rng.normal(size=2).astype(np.float32) for x in [*parts, "abba", "dd"]}
+    table = lambda items: language.Frequencies(items, np.array([logs[x] for x in items]).reshape(-1, 2))
+    model = language.LanguageModel(["aa", "bb"], 4, table(["abba", "dd"]), table(parts))
+    words = ["abba", "dd", "x", "a", *("".join(rng.choice(list(letters), rng.integers(1, 9))) for _ in range(200))]
+    for word, found in zip(words, model.word_scores(words), strict=True):
+        marked = f"<{word}>"
+        by_length = [[logs[marked[i : i + n]] for i in range(len(marked) - n + 1) if marked[i : i + n] in parts] for n in (4, 3, 2, 1)]
+        expected = logs[word] if word in ("abba", "dd") else next((np.mean(x, axis=0) for x in by_length if x), np.zeros(2))
+        assert np.allclose(found, expected, atol=1e-5), word
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Invented words; "zug" marks a made-up insult in several forms.
     rng, stems = random.Random(4), ["ba", "lo", "mi", "ru", "ten", "ka"]
