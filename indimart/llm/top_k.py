@@ -3,8 +3,8 @@
 For every vector its distances to a few pivots are computed once. For a query and
 a candidate, the greatest difference of their distances to one pivot is a lower
 bound of the distance between the two, and so gives an upper bound of their inner
-product. Candidates are evaluated from the highest bound down, until no bound
-reaches the k-th best score found.
+product. Candidates near one pivot share a bound and are scored together, from the
+highest bound down, until no bound reaches the k-th best score found.
 
 Queries and candidates are each dealt out into blocks of bounded size, and every
 pair of blocks is one task, so neither side has to fit anywhere as a whole.
@@ -39,58 +39,102 @@ def pivot_distances(pivots: dict[int, np.ndarray]):
 
     @F.arrow_udf("array<double>")
     def distances(values: pa.Array) -> pa.Array:
-        rows = []
-        for row in values:
-            x = np.array(row.as_py(), np.float64)
-            rows.append(np.sqrt(((pivots[len(x)] - x) ** 2).sum(axis=1)))
-        return pa.array(rows, pa.list_(pa.float64()))
+        starts, lengths = values.offsets.to_numpy()[:-1], np.diff(values.offsets.to_numpy())
+        flat = values.values.to_numpy(zero_copy_only=False).astype(np.float64)
+        apart = np.empty((len(values), max(map(len, pivots.values()))))
+        counts = np.array([len(pivots[n]) for n in lengths.tolist()], np.int64)
+        for length in np.unique(lengths).tolist():
+            rows = np.flatnonzero(lengths == length)
+            vectors = flat[starts[rows, None] + np.arange(length)]
+            for i, pivot in enumerate(pivots[length]):
+                apart[rows, i] = np.sqrt(((vectors - pivot) ** 2).sum(axis=1))
+        kept = apart[np.arange(apart.shape[1]) < counts[:, None]]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, counts.cumsum()), pa.int32()), pa.array(kept))
 
     return distances
 
 
-def best_in_block(
-    query: np.ndarray, bounds: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, step: int = 1024
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best vectors, evaluated in the order of their bounds."""
-    best, scores, least = np.empty(0, ids.dtype), np.empty(0, vectors.dtype), -np.inf
-    left = np.arange(len(ids))
-    while len(left):
-        if len(left) > step:
-            cut = np.argpartition(-bounds[left], step)
-            now, left = left[cut[:step]], left[cut[step:]]
-        else:
-            now, left = left, left[:0]
-        best = np.concatenate([best, ids[now]])
-        scores = np.concatenate([scores, vectors[now] @ query])
-        top = np.lexsort((best, -scores))[:k]
-        best, scores = best[top], scores[top]
-        if len(best) == k:
-            least = scores[-1]
-            left = left[bounds[left] >= least]
-    return best, scores
+class Best:
+    """The ``k`` best candidates found so far for each query; equal scores go to the smaller id."""
+
+    def __init__(self, queries: int, k: int, kind: np.dtype) -> None:
+        self.k = k
+        self.scores = np.full((queries, k), -np.inf, kind)
+        self.ids = np.zeros((queries, k), np.int64)
+
+    def add(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Offer the candidates ``ids`` with one line of ``scores`` for each query in ``rows``."""
+        better = (scores >= self.scores[rows, -1:]).any(axis=1)
+        rows, scores = rows[better], scores[better]
+        if not len(rows):
+            return
+        scores = np.concatenate([self.scores[rows], scores], axis=1)
+        ids = np.concatenate([self.ids[rows], np.broadcast_to(ids, (len(rows), len(ids)))], axis=1)
+        least = np.partition(scores, -self.k, axis=1)[:, -self.k]
+        row, column = np.nonzero(scores >= least[:, None])
+        scores, ids = scores[row, column], ids[row, column]
+        order = np.lexsort((ids, -scores, row))
+        place = np.arange(len(row)) - np.searchsorted(row, row)  # lexsort leaves the rows in their order
+        top = place < self.k
+        self.scores[rows[row[top]], place[top]] = scores[order][top]
+        self.ids[rows[row[top]], place[top]] = ids[order][top]
+
+
+def group_bounds(near_q: np.ndarray, norm_q: np.ndarray, near_c: np.ndarray, norm_c: np.ndarray) -> np.ndarray:
+    """For each query, an upper bound of its inner products with a group of candidates.
+
+    ``near_q`` and ``near_c`` are distances to the pivots. A candidate is at least as far
+    from a query as their distances to any one pivot differ.
+    """
+    nearest, farthest = near_c.min(axis=0), near_c.max(axis=0)
+    apart = np.maximum(nearest - near_q, near_q - farthest).max(axis=1).clip(0)
+    return (norm_q + norm_c.max() - apart**2) / 2 + 1e-9 * (norm_q + norm_c.max()) + 1e-6  # for rounding
+
+
+def best_in_block(queries: dict, candidates: dict, k: int, step: int = 512) -> tuple[Best, int]:
+    """The best candidates of each query, and how many scores were computed for that.
+
+    Both sides have ``ids``, ``vectors`` and ``pivots``. Candidates near the same pivot form
+    groups. Every query takes the groups from its highest bound down and stops at
+    the first whose bound is below its k-th best score; queries that
+    take the same group at the same time are scored in one matrix product.
+    """
+    q, c, ids = queries["vectors"], candidates["vectors"], candidates["ids"]
+    norm_q, norm_c = (q * q).sum(axis=1).astype(float), (c * c).sum(axis=1).astype(float)
+    near = candidates["pivots"]
+    order = np.lexsort((near.min(axis=1), near.argmin(axis=1)))
+    groups = [order[i : i + step] for i in range(0, len(order), step)]
+    bounds = np.stack([group_bounds(queries["pivots"], norm_q, near[g], norm_c[g]) for g in groups], axis=1)
+    turns = np.argsort(-bounds, axis=1, kind="stable")
+    best, scored = Best(len(q), k, q.dtype), 0
+    active = np.arange(len(q))
+    for turn in turns.T:
+        active = active[bounds[active, turn[active]] >= best.scores[active, -1].astype(float)]
+        for number in np.unique(turn[active]).tolist():
+            rows, group = active[turn[active] == number], groups[number]
+            scores = q[rows] @ c[group].T
+            scores[queries["ids"][rows, None] == ids[group]] = -np.inf
+            best.add(rows, scores, ids[group])
+            scored += scores.size
+    return best, scored
+
+
+def _side(table: pa.Table, kind: type) -> dict:
+    vectors = _matrix(table["values"]).astype(kind)
+    return {"ids": table["id"].to_numpy(), "vectors": vectors, "pivots": _matrix(table["pivots"])}
 
 
 def _search(k: int):
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        found = []
+        columns = [[], [], []]
         if queries.num_rows and candidates.num_rows:
-            q, c = _matrix(queries["values"]), _matrix(candidates["values"])
-            exact = float(abs(q).max()) * float(abs(c).max()) * q.shape[1] < 2**53
-            q, c = (q.astype(np.float64), c.astype(np.float64)) if exact else (q.astype(object), c.astype(object))
-            ids = candidates["id"].to_numpy()
-            near_q, near_c = _matrix(queries["pivots"]), np.ascontiguousarray(_matrix(candidates["pivots"]).T)
-            norm_q, norm_c = (q * q).sum(axis=1).astype(float), (c * c).sum(axis=1).astype(float)
-            for i, query_id in enumerate(queries["id"].to_pylist()):
-                apart = np.zeros(len(ids))
-                for ours, theirs in zip(near_q[i], near_c, strict=True):
-                    np.maximum(apart, np.abs(theirs - ours), out=apart)
-                bounds = (norm_q[i] + norm_c - apart**2) / 2
-                bounds += 1e-9 * (norm_q[i] + norm_c) + 1e-6  # for rounding
-                bounds[ids == query_id] = -np.inf
-                best, scores = best_in_block(q[i], bounds, c, ids, k + 1)
-                other = best != query_id
-                found += [(query_id, x, int(s)) for x, s in zip(best[other][:k].tolist(), scores[other][:k], strict=True)]
-        columns = zip(*found, strict=True) if found else ([], [], [])
+            most = [float(abs(_matrix(side["values"]).astype(float)).max()) for side in (queries, candidates)]
+            exact = most[0] * most[1] * queries["size"][0].as_py() < 2**53
+            kind = np.float64 if exact else object  # object: Python's integers of any size
+            queries = _side(queries, kind)
+            best, _ = best_in_block(queries, _side(candidates, kind), k)
+            row, place = np.nonzero(best.scores != -np.inf)
+            columns = [queries["ids"][row], best.ids[row, place], best.scores[row, place].astype(np.int64)]
         return pa.table([pa.array(x, pa.int64()) for x in columns], ["query_id", "vec_id", "score"])
 
     return search
@@ -103,8 +147,8 @@ def nearest(
     id: str = "vec_id",
     vector: str = "embedding",
     scale: float = 64.0,
-    n_pivots: int = 16,
-    query_block: int = 2048,
+    n_pivots: int = 32,
+    query_block: int = 8192,
     candidate_block: int = 8192,
 ) -> DataFrame:
     """The ``k`` vectors with the highest integer inner product for each query.
