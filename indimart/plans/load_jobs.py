@@ -14,18 +14,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indimart.functions.joins import bounded_side
 from indimart.operators import dimensions as dims
 from indimart.operators import facts as fact_ops
 from indimart.operators import report
 from indimart.operators.escaped_patterns import resolve_escaped_patterns
+from indimart.operators.preview import fact_outlook, new_groups_by_file
+from indimart.operators.revisions import report_revisions as revisions
+from indimart.operators.similar_names import similar_names
 from indimart.plans import load
 from indimart.plans.delivery import Delivery
-from indimart.plans.merge import merge_members
+from indimart.plans.merge import merge_members, spelling_key
 from indimart.sinks.catalog import publish_mart
 from indimart.sinks.mart import FACT_SOURCE, REJECTED, Mart
 from indimart.sinks.views import register_variation_view
 from indimart.spec import DIM_GROUP, DIM_SERVICE, DIM_TIME, FACT, FACT_COLUMNS, REPORT_VIEW
-from indimart.storage import new_work_dir, read_table
+from indimart.storage import new_work_dir, read_table, save
 
 _LOADED: dict[tuple, tuple[Mart, str]] = {}
 
@@ -256,3 +260,62 @@ def pattern_group_upsert_escape(spark: SparkSession, tables_dir: str) -> DataFra
     resolved, created = resolve_escaped_patterns(read_table(spark, tables_dir, "group_lookups"), mart.read(DIM_GROUP))
     mart.append_members(DIM_GROUP, created, "partner-lookups")
     return resolved
+
+
+def preview_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file that would load: how many of its facts are stored already, contradict stored ones or are new.
+
+    The load is planned against the given star tables but never written to them. ``grupos_novos``
+    counts the group members that the file would bring in.
+    """
+    mart = fresh_mart(spark, tables_dir)
+    delivery = Delivery.load(spark, tables_dir)
+    fixed = save(delivery.fixed, "preview-fixed")
+    statuses = save(load.file_statuses(delivery, fixed), "preview-statuses")
+    plan = load.plan_load(mart, fixed, statuses, new_work_dir(spark, "preview"))
+    files = statuses.where("status = 'loaded'").select("file_id", F.col("arrival_rank").cast("long"))
+    planned = plan.facts.join(bounded_side(files, delivery.file_count), "file_id")
+    return (
+        files.join(fact_outlook(mart.read(FACT), planned), "arrival_rank", "left")
+        .join(new_groups_by_file(plan.loadable, plan.new_group), "arrival_rank", "left")
+        .fillna(0)
+        .select("file_id", "fatos", "repetidos", "divergentes", "novos", "grupos_novos")
+    )
+
+
+def possible_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of group members, after the load, whose names differ by at most a tenth of their characters.
+
+    Case and the amount of white space don't count; names that differ in nothing else are
+    left to ``merge_group_members``. Each member comes with its number of facts.
+    """
+    mart, _ = loaded_mart(spark, tables_dir)
+    counts = mart.read(FACT).groupBy("id_grupo_economico").agg(F.count("*").alias("fatos"))
+    members = mart.read(DIM_GROUP).join(counts, "id_grupo_economico", "left").fillna(0, ["fatos"])
+    members = save(members.withColumn("name", spelling_key(F.col("nome_grupo_economico"))), "named-members")
+    member = F.struct(F.col("id_grupo_economico").alias("id"), F.col("nome_grupo_economico").alias("nome"), "fatos")
+    side = lambda name: members.select(F.col("name").alias(name), member.alias(f"_{name}"))
+    pairs = similar_names(members).join(side("shorter"), "shorter").join(side("longer"), "longer")
+    a, b = F.least("_shorter", "_longer"), F.greatest("_shorter", "_longer")  # by id, the first field
+    return pairs.select(a.alias("a"), b.alias("b"), "distancia").select(
+        F.col("a.id").alias("id_a"),
+        F.col("b.id").alias("id_b"),
+        F.col("a.nome").alias("nome_a"),
+        F.col("b.nome").alias("nome_b"),
+        "distancia",
+        F.col("a.fatos").alias("fatos_a"),
+        F.col("b.fatos").alias("fatos_b"),
+    )
+
+
+def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's monthly mean change as it stood at the end of every month in which files arrived."""
+    mart, run_id = loaded_mart(spark, tables_dir)
+    files = read_table(spark, tables_dir, "report_files").select(
+        "file_id", F.last_day("received_at").alias("known_on")
+    )
+    dates = [row[0] for row in files.select("known_on").distinct().collect()]  # months of the calendar
+    sources = mart.read(FACT_SOURCE).select("id_fato", "file_id").join(bounded_side(files, files.count()), "file_id")
+    loaded = load.run_facts(mart, run_id).join(sources.drop("file_id"), "id_fato")
+    given = read_table(spark, tables_dir, FACT).select(*FACT_COLUMNS).withColumn("known_on", F.lit(None).cast("date"))
+    return revisions(given.unionByName(loaded), mart.read(DIM_TIME), mart.read(DIM_GROUP), dates)
