@@ -17,7 +17,12 @@ from tokenizers import Tokenizer
 from indimart.llm.text import Memo
 
 #: White space and what follows up to the next white space; \\x1c-\\x1f are no white space here.
-CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+#: Plain letters and the marks behind them are chunks of their own, as tokens never span both.
+CHUNK = re.compile(
+    r"[^\S\x1c-\x1f]*[A-Za-zß-öø-ÿ]++(?![^\s!-&(-/:-@\[-`{-~])"
+    r"|[!-&(-/:-@\[-`{-~]++(?![\S\x1c-\x1f])"
+    r"|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+"
+)
 #: Letters that no tokenizer rewrites, and such letters before plain punctuation.
 PLAIN = re.compile(r" ?[A-Za-zß-öø-ÿ]+")
 BEFORE_MARKS = re.compile(r"(\s*[A-Za-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
@@ -39,6 +44,7 @@ class Encoder:
         self.drops_space = not self._ids(" ")
         self.lowers = self._ids("A") == self._ids("a")
         self.letters = _byte_letters()
+        self.split_word = self.tokenizer.model.tokenize
         self.memo = Memo(self._chunk)
 
     def _ids(self, text: str) -> bytes:
@@ -47,8 +53,11 @@ class Encoder:
     def _chunk(self, chunk: str | bytes) -> bytes:
         text = chunk if isinstance(chunk, str) else chunk.decode()
         if PLAIN.fullmatch(text):
-            word = text.encode().decode("latin-1").translate(self.letters)
-            return array("I", [x.id for x in self.tokenizer.model.tokenize(word)]).tobytes()
+            if text.isascii():
+                word = text.replace(" ", self.letters[32])
+            else:
+                word = text.encode().decode("latin-1").translate(self.letters)
+            return array("I", [x.id for x in self.split_word(word)]).tobytes()
         if parts := BEFORE_MARKS.fullmatch(text):
             return b"".join(self.memo[x if isinstance(chunk, str) else x.encode()] for x in parts.groups())
         return self._ids(text)
