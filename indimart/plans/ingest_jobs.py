@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indimart.operators import quality, reshape, status
+from indimart.operators import lenient, quality, reshape, status
 from indimart.plans.delivery import Delivery
 from indimart.sinks.tables import write_replace
 from indimart.sources import manifest as manifest_ops
@@ -145,3 +145,9 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def implausible_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tidy values that can't be true with the rule each breaks, written to a quarantine table."""
     return save(quality.implausible_values(Delivery.load(spark, tables_dir).tidy), "implausible-values")
+
+
+def recover_lost_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tidy metrics, completed by what lenient reading finds beyond them."""
+    d = Delivery.load(spark, tables_dir)
+    return lenient.completed(d.tidy, lenient.read_leniently(d.files, d.rows, d.file_count), d.files, d.file_count)

@@ -13,7 +13,7 @@ data rows, so the wide rows are never exploded more than the query needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indimart.functions.cells import header_names, is_period, period_month, period_year
@@ -41,6 +41,20 @@ def readable_candidates(files: DataFrame, rows: DataFrame) -> DataFrame:
     return csv_ok.unionByName(chosen.where(F.col("format") != "csv"))
 
 
+def month_columns(names: str) -> Column:
+    """The months among header names as ``struct(position, column_name, ano, mes)``, in position order."""
+    indexed = F.transform(names, lambda n, i: F.struct(i.alias("position"), n.alias("column_name")))
+    return F.transform(
+        F.filter(indexed, lambda s: is_period(s["column_name"])),
+        lambda s: F.struct(
+            s["position"].alias("position"),
+            s["column_name"].alias("column_name"),
+            period_year(s["column_name"]).alias("ano"),
+            period_month(s["column_name"]).alias("mes"),
+        ),
+    )
+
+
 def file_layouts(files: DataFrame, rows: DataFrame, file_count: int | None = None) -> DataFrame:
     """One row per file a scan reads (a candidate with a header row).
 
@@ -67,16 +81,6 @@ def file_layouts(files: DataFrame, rows: DataFrame, file_count: int | None = Non
         header_names(F.col("r.cells")).alias("names"),
     )
     last_row = rows.groupBy("file_id").agg(F.max("row_idx").alias("_last"))
-    indexed = F.transform("names", lambda n, i: F.struct(i.alias("position"), n.alias("column_name")))
-    months = F.transform(
-        F.filter(indexed, lambda s: is_period(s["column_name"])),
-        lambda s: F.struct(
-            s["position"].alias("position"),
-            s["column_name"].alias("column_name"),
-            period_year(s["column_name"]).alias("ano"),
-            period_month(s["column_name"]).alias("mes"),
-        ),
-    )
     required = F.array(F.lit(GROUP_HEADER), F.lit(LABEL_HEADER))
     return (
         header.join(last_row, "file_id")
@@ -87,7 +91,7 @@ def file_layouts(files: DataFrame, rows: DataFrame, file_count: int | None = Non
             "names",
             (F.array_position("names", GROUP_HEADER) - 1).cast("int").alias("group_pos"),
             (F.array_position("names", LABEL_HEADER) - 1).cast("int").alias("label_pos"),
-            months.alias("months"),
+            month_columns("names").alias("months"),
             (F.col("_last") > F.col("header_row")).alias("has_data"),
             F.filter(required, lambda x: ~F.array_contains("names", x)).alias("missing"),
         )
