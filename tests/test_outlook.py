@@ -5,13 +5,18 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from indimart.operators import report
 from indimart.operators.preview import fact_outlook
+from indimart.operators.revisions import _spans, report_revisions
 from indimart.operators.similar_names import similar_names
 from indimart.plans import load_jobs
-from indimart.spec import FACT_SCHEMA
+from indimart.spec import DIM_GROUP_SCHEMA, DIM_TIME_SCHEMA, FACT_SCHEMA
 
 
 def distance(a, b):
@@ -109,3 +114,33 @@ def test_revision_of_an_early_date_knows_only_its_facts(spark, sf001):
     report = load_jobs.report.variation_report(facts, mart.read(load_jobs.DIM_TIME), mart.read(load_jobs.DIM_GROUP)).collect()
     assert gone.count() > 0
     assert {r.mes: r.taxa_variacao_media for r in rows if r.as_of == date} == pytest.approx({r.mes: r.taxa_variacao_media for r in report})
+
+
+def test_revisions_equal_a_report_for_each_date(spark):
+    rng, day = random.Random(8), datetime.date(2020, 1, 1)
+    later = lambda n: day + datetime.timedelta(days=n)
+    fact = lambda i: (i, rng.randrange(1, 7), 1, rng.randrange(1, 5), *[None] * 10, Decimal(rng.randrange(3)), None)
+    known = [None, *range(-3, 40)]
+    rows = [(*fact(i), None if (n := rng.choice(known)) is None else later(n)) for i in range(150)]
+    facts = spark.createDataFrame(rows, T.StructType([*FACT_SCHEMA, T.StructField("known_on", T.DateType())]))
+    months = spark.createDataFrame([(i, 2019, i, datetime.date(2019, i, 1)) for i in range(1, 7)], DIM_TIME_SCHEMA)
+    groups = spark.createDataFrame([(i, f"GROUP {i}") for i in range(1, 5)], DIM_GROUP_SCHEMA)
+    dates = [later(n) for n in (30, 0, 1, 12)]
+    found = {(r.as_of, r.mes): (r.taxa_variacao_media, r.grupos) for r in report_revisions(facts, months, groups, dates).collect()}
+    expected = {}
+    for date in dates:
+        then = report.changes(facts.where(F.col("known_on").isNull() | (F.col("known_on") <= date)), months, groups)
+        change = F.col("taxa_variacao_individual")
+        for r in then.groupBy("mes").agg(F.avg(change).alias("mean"), F.count(change).alias("n")).collect():
+            expected[date, r.mes] = (r.mean, r.n)
+    assert found.keys() == expected.keys() and len(expected) > 20
+    for key, (mean, n) in expected.items():
+        assert found[key] == (None if mean is None else pytest.approx(mean), n)
+
+
+def test_a_mean_that_stays_is_worked_out_once_for_all_dates():
+    versions = pa.table({"month": [10, 40, 40], "since": [0, 0, 500], "mean": [2.0, 3.0, 5.0]})
+    found = _spans(np.arange(1000))(versions).to_pylist()
+    assert [(r["month"], r["first"], r["after"], r["ida_mensal_medio"], r["ida_mes_anterior"]) for r in found] == [
+        (10, 0, 1000, 2.0, 0.0), (40, 0, 500, 3.0, 2.0), (40, 500, 1000, 5.0, 2.0)
+    ]
