@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from indimart.functions.cells import header_names, parse_number
 from indimart.functions.joins import bounded_side
 from indimart.operators import reshape
-from indimart.sources.scan import month_columns, readable_candidates
+from indimart.sources.scan import month_columns, readable_candidates, undecodable_files
 from indimart.spec import GROUP_HEADER, HEADLINE_METRIC, LABEL_HEADER, METRIC_LABELS, METRICS, SERVICES
 from indimart.storage import save
 
@@ -35,7 +35,7 @@ def lenient_layouts(files: DataFrame, rows: DataFrame, file_count: int) -> DataF
     The header is the first row with both identifying headings; of equal headings the first counts.
     """
     known = files.where(_one_of(F.col("service"), SERVICES).isNotNull())
-    candidates = readable_candidates(known, rows).select("file_id")
+    candidates = readable_candidates(known, undecodable_files(rows)).select("file_id")
     # Only rows that hold both texts anywhere are looked at cell by cell.
     text = F.lower(F.array_join("cells", "\u0001"))
     likely = rows.where(text.contains(GROUP_HEADER.lower()) & text.contains(LABEL_HEADER.lower()))
