@@ -13,8 +13,8 @@ Rebuilt as set operations:
   lower-casing, and no member created from a wildcard name can be equal to
   it, so these names resolve with equi-joins: the first of each lower-cased
   name is created when no given member matches, later ones reuse it.
-* A name with wildcards is matched by a theta join of the (few) patterns
-  against given members and created names. Whether such a name is created
+* A name with wildcards finds the texts it matches through an index on their
+  first or last letters and length. Whether such a name is created
   can depend on earlier wildcard names being created; that dependency is
   resolved in rounds -- each round decides every name whose earlier
   wildcard candidates are all decided -- so the work stays distributed and
@@ -25,23 +25,13 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indimart.functions.joins import bounded_side
 from indimart.functions.sequence import number_rows
+from indimart.operators.escaped_patterns import matches
 from indimart.spec import GROUP_NAME_MAX
 
-# Escape character for LIKE: never part of a name, so a backslash in a name
-# stays a literal character.
-_ESCAPE = "\u0001"
-
-
-def _like() -> Column:
-    """Join condition: text column ``__t`` matches pattern column ``__p``,
-    ignoring case (``Column.like`` only takes literal patterns)."""
-    return F.expr(f"lower(`__t`) LIKE lower(`__p`) ESCAPE '{_ESCAPE}'")
-
 
 def pattern_group_upsert(
     loadable: DataFrame, dim_group: DataFrame, stage_dir: str
@@ -52,12 +42,9 @@ def pattern_group_upsert(
     with outcome ``too_long``, ``matched``, ``ambiguous`` or ``created``.
     ``stage_dir`` holds the per-round state.
     """
-    first = loadable.groupBy("grupo_economico").agg(
-        F.min(F.struct("arrival_rank", "ano", "mes", "grupo_economico")).alias("_f")
-    )
-    names = number_rows(
-        first.select("_f.*"), ["arrival_rank", "ano", "mes", "grupo_economico"], "arrival_order"
-    ).select(
+    first = loadable.groupBy("grupo_economico").agg(F.min(F.struct("arrival_rank", "ano", "mes")).alias("_f"))
+    first = _stage(first.select("_f.*", "grupo_economico"), f"{stage_dir}/first")
+    names = number_rows(first, ["arrival_rank", "ano", "mes", "grupo_economico"], "arrival_order").select(
         "grupo_economico",
         "arrival_order",
         (F.length("grupo_economico") > GROUP_NAME_MAX).alias("too_long"),
@@ -67,7 +54,6 @@ def pattern_group_upsert(
     names = _stage(names, f"{stage_dir}/names")
     given = dim_group.select(
         F.col("id_grupo_economico").alias("member_id"),
-        F.col("nome_grupo_economico").alias("member"),
         F.lower("nome_grupo_economico").alias("key"),
     )
     last_id = dim_group.agg(F.max("id_grupo_economico")).first()[0] or 0
@@ -92,36 +78,25 @@ def pattern_group_upsert(
     )
     plain = _stage(plain, f"{stage_dir}/plain")
     created_plain = plain.where(F.col("outcome") == "created").select(
-        F.col("grupo_economico").alias("member"), F.col("arrival_order").alias("member_order")
+        "key", F.col("arrival_order").alias("member_order")
     )
 
-    # Names with wildcards: theta join of the patterns against candidates.
-    wild = names.where(~F.col("too_long") & F.col("wild")).select(
-        F.col("grupo_economico").alias("__p"), F.col("arrival_order").alias("order")
-    )
-    wild_count = wild.count()
-    patterns = bounded_side(wild, wild_count)
-    static_given = given.select(F.col("member").alias("__t"), "member_id").join(patterns, _like())
-    static_plain = created_plain.select(F.col("member").alias("__t"), "member_order").join(
-        patterns, _like()
-    ).where(F.col("member_order") < F.col("order"))
-    static = (
-        static_given.select("__p", F.lit(1).alias("n"))
-        .unionByName(static_plain.select("__p", F.lit(1).alias("n")))
-        .groupBy("__p")
-        .agg(F.sum("n").alias("static_n"))
+    # Names with wildcards: the texts that each matches, then whose texts these are.
+    wild = names.where(~F.col("too_long") & F.col("wild")).select("arrival_order", "key")
+    texts = names.where(~F.col("too_long")).select("key").union(given.select("key")).distinct()
+    pairs = matches(wild.withColumnRenamed("key", "pattern"), texts).withColumnRenamed("arrival_order", "i")
+    pairs = _stage(pairs, f"{stage_dir}/pairs")
+    static_plain = pairs.join(created_plain, "key").where(F.col("member_order") < F.col("i"))
+    static = pairs.join(given, "key").select("i").unionByName(static_plain.select("i")).groupBy("i").agg(
+        F.count("*").alias("static_n")
     )
     edges = _stage(
-        names.where(~F.col("too_long") & F.col("wild"))
-        .select(F.col("grupo_economico").alias("__t"), F.col("arrival_order").alias("j"))
-        .join(patterns, _like())
-        .where(F.col("j") < F.col("order"))
-        .select(F.col("order").alias("i"), "j"),
+        pairs.join(wild.withColumnRenamed("arrival_order", "j"), "key").where(F.col("j") < F.col("i")).select("i", "j"),
         f"{stage_dir}/edges",
     )
     state = _stage(
-        wild.join(static, "__p", "left").select(
-            F.col("order").alias("i"),
+        wild.select(F.col("arrival_order").alias("i")).join(static, "i", "left").select(
+            "i",
             F.coalesce("static_n", F.lit(0)).alias("static_n"),
             F.lit(None).cast("string").alias("outcome"),
         ),
@@ -170,32 +145,17 @@ def pattern_group_upsert(
 
     # The member a matched name reuses: a given member, or an earlier name
     # that was created.
-    members = given.select("member", "member_id", F.lit(0).alias("member_order")).unionByName(
+    members = given.select("key", "member_id", F.lit(0).alias("member_order")).unionByName(
         outcomes.join(created, "arrival_order").select(
-            F.col("grupo_economico").alias("member"),
+            F.lower("grupo_economico").alias("key"),
             F.col("id_grupo_economico").alias("member_id"),
             F.col("arrival_order").alias("member_order"),
         )
     )
     matched = outcomes.where(F.col("outcome") == "matched")
-    plain_hits = (
-        matched.where(~F.col("grupo_economico").rlike("[_%]"))
-        .join(members.withColumn("key", F.lower("member")), F.lower(F.col("grupo_economico")) == F.col("key"))
-        .where(F.col("member_order") < F.col("arrival_order"))
-    )
-    wild_matched = matched.where(F.col("grupo_economico").rlike("[_%]"))
-    wild_hits = (
-        members.select(F.col("member").alias("__t"), "member_id", "member_order")
-        .join(
-            bounded_side(
-                wild_matched.select(F.col("grupo_economico").alias("__p"), "arrival_order"), wild_count
-            ),
-            _like(),
-        )
-        .where(F.col("member_order") < F.col("arrival_order"))
-        .select(F.col("__p").alias("grupo_economico"), "arrival_order", "member_id")
-    )
-    reused = plain_hits.select("grupo_economico", "arrival_order", "member_id").unionByName(wild_hits)
+    own = matched.where(~F.col("grupo_economico").rlike("[_%]")).select("arrival_order", F.lower("grupo_economico").alias("key"))
+    found = matched.select("arrival_order").join(pairs.withColumnRenamed("i", "arrival_order"), "arrival_order")
+    reused = own.unionByName(found).join(members, "key").where(F.col("member_order") < F.col("arrival_order"))
     ids = reused.groupBy("arrival_order").agg(F.min("member_id").alias("_reused"))
     return (
         outcomes.join(created, "arrival_order", "left")
