@@ -6,6 +6,7 @@ import re
 import pytest
 
 from indimart.plans import ingest_jobs, publish_jobs, report_jobs
+from indimart.plans.delivery import Delivery
 
 FORBIDDEN = re.compile(
     r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|CartesianProduct|BroadcastNestedLoopJoin"
@@ -43,3 +44,9 @@ def test_report_aggregates_facts_before_joining_dimensions(spark, sf001):
     assert "PushedFilters: [IsNotNull(taxa_respondidas_5_dias_uteis)" in plan
     assert "partial_sum(taxa_respondidas_5_dias_uteis" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_a_delivery_is_decoded_once_for_all_its_loads(spark, sf001):
+    delivery = Delivery.load(spark, sf001)
+    assert delivery.stored is delivery.stored
+    assert not any("report_rows" in path for path in delivery.stored.inputFiles())
