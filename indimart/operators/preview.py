@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indimart.operators.dimensions import name_key
@@ -16,29 +16,23 @@ def fact_outlook(stored: DataFrame, planned: DataFrame) -> DataFrame:
     ``repetidos`` if one of them equals it in all keys and metrics (nulls are
     equal), of ``divergentes`` if one has only its keys, and else of ``novos``. ``fatos`` counts all.
 
-    Stored facts take rank 0. Only the lowest rank of equal facts does not repeat, and of those
-    the lowest rank of each key is new, so grouping is enough and copies collapse early.
+    Stored facts take rank 0. A fact repeats if an equal one has a lower rank, and else
+    contradicts if one with its keys has. All facts with the same keys meet once, in one
+    shuffle: at most one from each file, and the stored ones.
     """
     columns = [*FACT_KEYS, *METRICS]
     both = stored.select(*columns, F.lit(0).cast("long").alias("arrival_rank")).unionByName(
         planned.select(*columns, F.col("arrival_rank").cast("long"))
     )
-    first = F.min(F.struct("arrival_rank", "n")).alias("first")
-    totals = both.groupBy(*columns, "arrival_rank").agg(F.count("*").alias("n"))
-    unlike = totals.groupBy(*columns).agg(first).select(*FACT_KEYS, "first.*")
-    unlike = unlike.groupBy(*FACT_KEYS, "arrival_rank").agg(F.sum("n").alias("n"))
-    new = unlike.groupBy(*FACT_KEYS).agg(first).select("first.*")
-    count = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0))
-    kinds = [("all", totals), ("unlike", unlike), ("new", new)]
-    parts = [t.select("arrival_rank", "n", F.lit(kind).alias("kind")) for kind, t in kinds]
-    return (
-        parts[0].unionByName(parts[1]).unionByName(parts[2]).where("arrival_rank > 0").groupBy("arrival_rank")
-        .agg(
-            count("all").alias("fatos"),
-            (count("all") - count("unlike")).alias("repetidos"),
-            (count("unlike") - count("new")).alias("divergentes"),
-            count("new").alias("novos"),
-        )
+    later = lambda alike: F.col("arrival_rank") > F.min("arrival_rank").over(Window.partitionBy(*alike))
+    judged = both.repartition(*FACT_KEYS).select(
+        "arrival_rank", later(columns).alias("repeats"), later(FACT_KEYS).alias("known")
+    )
+    return judged.where("arrival_rank > 0").groupBy("arrival_rank").agg(
+        F.count("*").alias("fatos"),
+        F.count_if("repeats").alias("repetidos"),
+        F.count_if(F.expr("known AND NOT repeats")).alias("divergentes"),
+        F.count_if(F.expr("NOT known")).alias("novos"),
     )
 
 

@@ -68,6 +68,14 @@ def test_facts_are_judged_against_earlier_ones(spark):
     assert all(r.fatos == 6 for r in found)
 
 
+def test_facts_meet_in_one_shuffle(spark, capsys):
+    facts = spark.createDataFrame([], FACT_SCHEMA)
+    fact_outlook(facts, facts.withColumn("arrival_rank", F.lit(1))).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    # The other one brings the counts of a file together.
+    assert len(shuffles) == 2 and sum("id_grupo_economico" in line for line in shuffles) == 1
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_preview_agrees_with_the_load(spark, request, which):
     tables_dir = request.getfixturevalue(which)
