@@ -5,6 +5,7 @@ from math import isclose, log10
 import numpy as np
 
 from indimart.llm import language, scoring, top_k, toxicity, url_filter
+from indimart.llm.text import word_ids
 
 
 def sample(rng, stems, n):
@@ -36,6 +37,14 @@ def test_rare_language_keeps_its_texts_and_words(spark):
     assert [r[0].language for r in test.select(language.identify(model)("text")).collect()] == ["bb", "aa"]
 
 
+def test_word_ids_follow_the_words():
+    texts = [b"", b" \t", b"Ab aB\x0bba\n", "É é a\0 a".encode(), b"x" * 300_000 + b" y " * 9, b"ab"]
+    ids, sizes = word_ids(texts, words=3)
+    words = [w for text in texts for w in text.lower().split()]
+    assert sizes.tolist() == [len(text.split()) for text in texts] and (ids < 0).all()
+    assert len(set(zip(words, ids.tolist(), strict=True))) == len(set(words)) == len(set(ids.tolist()))
+
+
 def test_words_are_scored_by_the_longest_known_runs():
     rng, letters = np.random.default_rng(1), "abcd"
     parts = sorted({"".join(rng.choice(list(letters + "<>"), rng.integers(1, 5))) for _ in range(60)} - {"a"})
@@ -123,6 +132,27 @@ def test_class_and_word_chances_sum_to_one():
     assert np.allclose(inside[inside > 0], 1)
 
 
+def test_chances_of_all_words_sum_to_one_in_any_context():
+    rng = np.random.default_rng(5)
+    words, counts = np.sort(rng.choice(10**6, 3000, replace=False)) - 2 * 10**6, rng.integers(2, 400, 3000)
+    model = scoring.LanguageModel(words, counts, int(counts.sum()) + 90, 3050, 90, 50)
+    model.weights += rng.normal(size=model.weights.shape)
+    model.inner_weights += rng.normal(size=model.inner_weights.shape)
+    tokens = np.append(np.arange(3000), np.arange(-256, 0))  # and one word of each group of rare ones
+    for _ in range(3):
+        before = np.repeat(rng.integers(0, 2**63, (3, 1)).astype(np.uint64), len(tokens), axis=1)
+        assert isclose((10 ** model.token_scores(tokens, before)).sum(), 1, rel_tol=1e-4)
+
+
+def test_words_of_one_class_are_told_apart_by_the_words_before(spark):
+    # 620 made-up words of the same frequency, about 20 a class, each followed by the same next one.
+    texts = [" ".join(f"w{(31 * i + j) % 620}" for j in range(62)) for i in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = scoring.score(docs, *scoring.train(docs, rate=0.5)).collect()
+    by_frequency_in_class = -log10(20) * 62
+    assert all(r.score > by_frequency_in_class for r in found)
+
+
 def test_nearest_matches_brute_force(spark):
     rng = random.Random(9)
     rows = [(i, [rng.choice([-1.0, -0.5, 0.013, 0.5, 1.0]) for _ in range(6)], "clash") for i in range(150)]
