@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from indimart.plans import ingest_jobs, publish_jobs, report_jobs
+from indimart.plans import ingest_jobs, load, publish_jobs, report_jobs
 from indimart.plans.delivery import Delivery
 
 FORBIDDEN = re.compile(
@@ -50,3 +50,14 @@ def test_a_delivery_is_decoded_once_for_all_its_loads(spark, sf001):
     delivery = Delivery.load(spark, sf001)
     assert delivery.stored is delivery.stored
     assert not any("report_rows" in path for path in delivery.stored.inputFiles())
+
+
+def test_a_batch_reads_only_the_parts_with_its_files(spark, sf001):
+    delivery = Delivery.load(spark, sf001)
+    early = delivery.manifest.where("arrival_rank <= 2")
+    rows = load.rows_of_files(delivery, early)
+    assert re.search(r"PartitionFilters: \[[^]]*arrival_part", _plan(rows))
+    own = rows.join(early, "file_id", "left_semi")
+    assert 0 < rows.count() < delivery.stored_by_arrival.count() == delivery.stored.count()
+    assert own.exceptAll(delivery.stored).isEmpty()
+    assert own.count() == delivery.stored.join(early, "file_id", "left_semi").count()
